@@ -1,0 +1,7 @@
+"""Incremental use of the library.
+
+Every table here is a snapshot that is rebuilt and replaced as a whole, so all
+jobs are batch jobs. The analyses are plain DataFrame plans and run unchanged
+over a streaming DataFrame where the question allows it (filters, projections,
+grouped sums); listings that rank a whole table need a batch.
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.operators import calendar, enrich, quality, risk
 from orderlens.plans import history, open_orders, snapshots
 from orderlens.sources.tables import Dataset
 
@@ -170,3 +171,124 @@ def vreport_status_distribution_this_week(spark: SparkSession, folder: str) -> D
 
 def yellow_to_red_movers(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.yellow_to_red_movers(_ds(spark, folder)["vulnerability"])
+
+
+# ----------------------------------------------------------------- quality
+
+def check_non_empty(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_non_empty(_ds(spark, folder))
+
+
+def check_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_references(_ds(spark, folder))
+
+
+def check_ordered(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ordered(_ds(spark, folder))
+
+
+def check_identities(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_identities(_ds(spark, folder))
+
+
+def check_conditional_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_conditional_rules(_ds(spark, folder))
+
+
+def check_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_domains(_ds(spark, folder))
+
+
+def check_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_ranges(_ds(spark, folder))
+
+
+def check_uniform_status(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_uniform_status(_ds(spark, folder))
+
+
+def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every rule in one job; with ``output`` the report is also written there as a table."""
+    report = quality.quality_report(_ds(spark, folder))
+    if output is not None:
+        report.write.mode("overwrite").parquet(output)
+        report = spark.read.parquet(output)
+    return report
+
+
+# ------------------------------------------------- calendars and enrichment
+
+def daily_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return calendar.daily_calendar(_ds(spark, folder)["historical"])
+
+
+def weekly_calendar(spark: SparkSession, folder: str, align_monday: bool = False) -> DataFrame:
+    return calendar.weekly_calendar(_ds(spark, folder)["historical"], align_monday=align_monday)
+
+
+def fiscal_label_check(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.fiscal_label_check(_ds(spark, folder)["historical"])
+
+
+def forward_week_grid(spark: SparkSession, folder: str, as_of=None, weeks: int = 14) -> DataFrame:
+    ds = _ds(spark, folder)
+    return calendar.forward_week_grid(ds["dim_product"], ds["dim_location"], ds.as_of(as_of), weeks)
+
+
+def attach_current_risk(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.attach_current_risk(ds["shipments"], ds["vulnerability"])
+
+
+def attach_weekly_risk(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.attach_weekly_risk(ds["historical"], ds["vulnerability"])
+
+
+def parent_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.parent_attributes(_ds(spark, folder)["dim_product"])
+
+
+def allocation_week_flags(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.allocation_week_flags(ds["historical"], ds["dim_product"], ds["allocation"])
+
+
+def pivot_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.pivot_inventory(ds["atp_snapshot"], ds["dim_location"])
+
+
+def to_cases(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.to_cases(ds["atp_snapshot"], ds["dim_product"])
+
+
+def open_order_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.open_order_measures(_ds(spark, folder)["shipments"])
+
+
+def allocation_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.allocation_measures(_ds(spark, folder)["allocation"])
+
+
+def denormalize_open_lines(spark: SparkSession, folder: str) -> DataFrame:
+    ds = _ds(spark, folder)
+    return enrich.denormalize_open_lines(ds["shipments"], ds["dim_product"], ds["dim_location"], ds["dim_customer"])
+
+
+def decode_check(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.decode_check(_ds(spark, folder)["historical"])
+
+
+def dedupe_names(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.dedupe_names(_ds(spark, folder)["dim_customer"])
+
+
+def latest_risk_per_material(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.latest_risk_per_material(_ds(spark, folder)["vulnerability"])
+
+
+def project_horizon(spark: SparkSession, folder: str, weeks: int = 13) -> DataFrame:
+    out = risk.project_horizon(_ds(spark, folder)["vulnerability"], weeks)
+    return out.select(*risk.PROJECT_HORIZON_COLUMNS)

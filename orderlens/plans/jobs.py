@@ -11,8 +11,9 @@ answer on any day.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.operators import calendar, enrich, quality, risk
+from orderlens.operators import calendar, enrich, quality, risk, sampling
 from orderlens.plans import history, open_orders, snapshots
 from orderlens.sources.tables import Dataset
 
@@ -292,3 +293,58 @@ def latest_risk_per_material(spark: SparkSession, folder: str) -> DataFrame:
 def project_horizon(spark: SparkSession, folder: str, weeks: int = 13) -> DataFrame:
     out = risk.project_horizon(_ds(spark, folder)["vulnerability"], weeks)
     return out.select(*risk.PROJECT_HORIZON_COLUMNS)
+
+
+# ------------------------------------------------------- draws and samples
+
+ALLOCATION_KEY = ("PARENT_CODE", "CALENDAR_DT", "PERIOD", "CUSTOMER_GROUP")
+DEFAULT_SEED = 20260318
+
+
+def keyed_draws(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Repeatable uniform, integer, Bernoulli, sparse and identifier draws on every allocation row."""
+    alloc = _ds(spark, folder)["allocation"].select(*ALLOCATION_KEY)
+    return sampling.with_keyed_draws(alloc, ALLOCATION_KEY, seed)
+
+
+def with_distribution(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Repeatable normal, lognormal, gamma, beta and scaled draws on every allocation row."""
+    alloc = _ds(spark, folder)["allocation"].select(*ALLOCATION_KEY, "ALLOCATED_QTY")
+    return sampling.with_distributions(alloc, ALLOCATION_KEY, seed).drop("ALLOCATED_QTY")
+
+
+def weighted_category(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED, biased_dc: str = "QB27") -> DataFrame:
+    """Weighted order types, gated block pairs and a DC-biased cut reason on every history line."""
+    hist = sampling.with_row_key(_ds(spark, folder)["historical"])
+    biased = (F.col("CANCELLED_FL") == "NO") & (F.col("PLNT_CD") == biased_dc)
+    out = sampling.weighted_categories(hist, F.col("_row_key").cast("string"), seed, biased)
+    return out.select("MATERIAL", "PLNT_CD", "CANCELLED_FL", "order_type", "block_cd", "block_desc", "cut_reason")
+
+
+def group_effect(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One base lead time per lane (customer segment, DC), shared by all of the lane's lines."""
+    return sampling.group_effect(_ds(spark, folder)["historical"], ["CUST_SEG_CD", "PLNT_CD"], seed)
+
+
+def sample_exact(spark: SparkSession, folder: str, k: int = 1000, seed: int = DEFAULT_SEED, by=None,
+                 fraction: float | None = None) -> DataFrame:
+    """Exactly min(k, n) history lines without replacement (or per group of ``by``)."""
+    hist = _ds(spark, folder)["historical"]
+    if fraction is not None:
+        return sampling.sample_exact(hist, seed, fraction=fraction, by=by)
+    return sampling.sample_exact(hist, seed, k=k, by=by)
+
+
+def sample_foreign_keys(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniformly drawn product for every open line, so synthesized lines have valid keys."""
+    ds = _ds(spark, folder)
+    out = sampling.sample_foreign_keys(ds["shipments"], ds["dim_product"], "material", seed, "sampled_material")
+    return out.select("Sales_Doc", "Item", "sampled_material")
+
+
+def expand_hierarchy(spark: SparkSession, folder: str, n="draw", seed: int = DEFAULT_SEED) -> DataFrame:
+    """Fan every banner of the customer dimension out to numbered child rows."""
+    customers = _ds(spark, folder)["dim_customer"]
+    return sampling.expand_hierarchy(customers, "key_cust_num", "key_cust_nm", n=n, seed=seed,
+                                     keep=("cust_seg_cd",)).select(
+        "key_cust_num", "key_cust_nm", "cust_seg_cd", "child_index", "child_name", "child_key")

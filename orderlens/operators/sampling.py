@@ -66,26 +66,30 @@ def sample_foreign_keys(df: DataFrame, dim: DataFrame, dim_key: str, seed: int,
     return df.withColumn("_fk_idx", pick).join(indexed, "_fk_idx", "left").drop("_fk_idx")
 
 
-def sample_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None,
-                 by=None, buckets: int = SAMPLE_BUCKETS) -> DataFrame:
-    """Exactly min(k, n) rows without replacement, overall or per group of ``by``.
+def flag_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None, by=None,
+               scope: Column | None = None, name: str = "_picked", buckets: int = SAMPLE_BUCKETS,
+               draw: str = "sample") -> DataFrame:
+    """Mark exactly min(k, n) rows without replacement, overall or per group of ``by``.
 
     With ``fraction`` the size is round(f × n) per group, halves to even.
-    Rows are ranked by a keyed uniform of their values; the uniform's bucket
-    counts are accumulated per group, whole buckets below the boundary are
-    taken as they are and only the boundary bucket is ranked row by row, so
-    even a group holding most of the table is never sorted in one task.
-    Repeated rows are ranked by their occurrence, so a row is drawn at most
-    as often as it occurs.
+    Only rows where ``scope`` holds are candidates; the others keep false.
+    Rows are ranked by a keyed uniform of their values. The uniform's bucket
+    counts are accumulated per group to find the boundary bucket; rows below it
+    are taken as they are and only the boundary bucket is ranked row by row,
+    so even a group holding most of the table is never sorted in one task.
+    Repeated rows are ranked by occurrence, so a row is drawn at most as often
+    as it occurs.
     """
     if (k is None) == (fraction is None):
         raise ValueError("give exactly one of k and fraction")
     by = list(by or [])
     cols = list(df.columns)
-    u = draws.uniform(seed, "sample", draws.row_key(*cols))
-    ranked = df.withColumn("_u", u).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
+    inside = F.coalesce(scope, F.lit(False)) if scope is not None else F.lit(True)
+    u = draws.uniform(seed, draw, draws.row_key(*cols))
+    ranked = (df.withColumn("_in", inside).withColumn("_u", u)
+              .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int")))
     gkeys = [F.col(c) for c in by]
-    counts = ranked.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
+    counts = ranked.where(F.col("_in")).groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_bn"))
     group_w = Window.partitionBy(*gkeys) if by else Window.partitionBy()
     cum_w = group_w.orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("_cum", F.sum("_bn").over(cum_w)).withColumn("_n", F.sum("_bn").over(group_w))
@@ -93,18 +97,34 @@ def sample_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float
         target = F.least(F.lit(int(k)), F.col("_n"))
     else:
         target = F.bround(F.col("_n") * F.lit(float(fraction)), 0).cast("bigint")
-    counts = (counts.withColumn("_target", target)
-              .withColumn("_before", F.col("_cum") - F.col("_bn"))
-              .where(F.col("_before") < F.col("_target"))
-              .withColumn("_take", F.least(F.col("_bn"), F.col("_target") - F.col("_before")))
-              .select(*by, "_b", "_take", "_bn"))
-    joined = ranked.join(counts, by + ["_b"], "inner")
-    whole = joined.where(F.col("_take") == F.col("_bn"))
-    edge = joined.where(F.col("_take") < F.col("_bn"))
+    edges = (counts.withColumn("_target", target)
+             .withColumn("_before", F.col("_cum") - F.col("_bn"))
+             .where((F.col("_before") < F.col("_target")) & (F.col("_cum") >= F.col("_target")))
+             .select(*by, F.col("_b").alias("_edge"), (F.col("_target") - F.col("_before")).alias("_rest")))
+    joined = ranked.join(edges, by, "left") if by else _attach_single(ranked, edges)
+    at_edge = F.col("_in") & (F.col("_b") == F.col("_edge"))
+    below = F.coalesce(F.col("_in") & (F.col("_b") < F.col("_edge")), F.lit(False))
     order = [F.col("_u")] + [F.col(c).asc_nulls_first() for c in cols]
+    edge_rows = joined.where(F.coalesce(at_edge, F.lit(False)))
+    other_rows = joined.where(~F.coalesce(at_edge, F.lit(False)))
     pos = F.row_number().over(Window.partitionBy(*gkeys, F.col("_b")).orderBy(*order))
-    edge = edge.withColumn("_pos", pos).where(F.col("_pos") <= F.col("_take")).drop("_pos")
-    return whole.unionByName(edge).select(*cols)
+    edge_rows = edge_rows.withColumn(name, pos <= F.col("_rest"))
+    other_rows = other_rows.withColumn(name, below)
+    return edge_rows.unionByName(other_rows).select(*cols, name)
+
+
+def _attach_single(ranked: DataFrame, edges: DataFrame) -> DataFrame:
+    """Attach the one-row boundary of an ungrouped sample to every row (a scalar per column)."""
+    return (ranked.withColumn("_edge", edges.select(F.max("_edge")).scalar())
+            .withColumn("_rest", edges.select(F.max("_rest")).scalar()))
+
+
+def sample_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None,
+                 by=None, buckets: int = SAMPLE_BUCKETS) -> DataFrame:
+    """Exactly min(k, n) rows without replacement, overall or per group of ``by`` (see ``flag_exact``)."""
+    cols = list(df.columns)
+    flagged = flag_exact(df, seed, k=k, fraction=fraction, by=by, buckets=buckets)
+    return flagged.where(F.col("_picked")).select(*cols)
 
 
 def expand_hierarchy(parents: DataFrame, key: str, name: str, n=3, seed: int = 0, max_draw: int = 9,

@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators import calendar, enrich, quality, risk, sampling
+from orderlens.functions.periods import last_month
+from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, verify
 from orderlens.plans import history, open_orders, snapshots
+from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Dataset
 
 
@@ -348,3 +350,74 @@ def expand_hierarchy(spark: SparkSession, folder: str, n="draw", seed: int = DEF
     return sampling.expand_hierarchy(customers, "key_cust_num", "key_cust_nm", n=n, seed=seed,
                                      keep=("cust_seg_cd",)).select(
         "key_cust_num", "key_cust_nm", "cust_seg_cd", "child_index", "child_name", "child_key")
+
+
+# ------------------------------------------------------ incident injection
+
+FILL_DROP_COLUMNS = ["MATERIAL", "PLNT_CD", "PLNT_NM", "FST_PLAN_GI_DT", "ORDR_QTY", "DELV_QTY", "CUT_QTY",
+                     "ORDR_VAL", "DELV_VAL", "CANCELLED_FL", "CANCELLED_RSN_CD", "CUT_RSN_PRIM_CD",
+                     "CUT_RSN_PRIM_DESC"]
+
+
+def force_cut(spark: SparkSession, folder: str, dc: str = "QB27", fraction: float = 0.6, as_of=None) -> DataFrame:
+    """History with a 60% allocation cut forced on one DC's lines of last month (all columns)."""
+    ds = _ds(spark, folder)
+    start, end = last_month(ds.as_of(as_of))
+    cond = (F.col("PLNT_CD") == dc) & (F.col("FST_PLAN_GI_DT") >= F.lit(start)) & (F.col("FST_PLAN_GI_DT") < F.lit(end))
+    return inject.force_cut(ds["historical"], cond, fraction)
+
+
+def inject_fill_drop(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED) -> DataFrame:
+    ds = _ds(spark, folder)
+    out, _ = inject.inject_fill_drop(ds["historical"], ds["dim_location"], ds.as_of(as_of), seed)
+    return out.select(*FILL_DROP_COLUMNS)
+
+
+def inject_block(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    out, _ = inject.inject_block(_ds(spark, folder)["shipments"], seed)
+    return out.select("Sales_Doc", "Item", "KEY_CUST_NUM", "DELIVERY_BLOCK_CD", "DELIVERY_BLOCK_DESC")
+
+
+def inject_status_shift(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    out, _ = inject.inject_status_shift(_ds(spark, folder)["vulnerability"], seed)
+    return out.select("MATERIAL", "WEEK_START_DATE", "HORIZON_OFFSET", "STATUS", "RISK_TIER", "BACKORDER_RISK_SCORE")
+
+
+def inject_over_allocation(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    ds = _ds(spark, folder)
+    alloc, _, _ = inject.inject_over_allocation(ds["allocation"], ds["historical"], ds["dim_product"], seed)
+    return alloc.select("PARENT_CODE", "CALENDAR_DT", "PERIOD", "CUSTOMER_GROUP", "ALLOC_STATUS", "KC",
+                        "ALLOCATED_QTY", "ORDERED_QTY", "REMAINING_QTY", "PCT_CONSUMED")
+
+
+def inject_late_shipments(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED) -> DataFrame:
+    ds = _ds(spark, folder)
+    out, _ = inject.inject_late_shipments(ds["historical"], ds["dim_location"], ds.as_of(as_of), seed)
+    return out.select("PLNT_CD", "FST_PLAN_GI_DT", "CUST_REQ_DELV_DT", "FST_ACTL_SHIP_DT", "LATE_FL_MAD_IND")
+
+
+def inject_and_verify(spark: SparkSession, folder: str, output: str | None = None, as_of=None,
+                      seed: int = DEFAULT_SEED) -> DataFrame:
+    """Plant all five incidents in copies of the tables, then confirm each is detectable.
+
+    With ``output`` (or, failing that, the session's shared checkpoint folder)
+    the injected tables are written there as new tables next to a ``keys``
+    table, and the checks read them back; the input folder is never touched.
+    """
+    ds = _ds(spark, folder)
+    names = ["historical", "shipments", "vulnerability", "allocation", "dim_product", "dim_location"]
+    tables = {n: ds[n] for n in names}
+    changed, keys = inject.inject_all(tables, ds.as_of(as_of), seed)
+    target = output
+    if target is None:
+        shared = checkpoint_dir(spark)
+        if shared:
+            target = f"{shared.rstrip('/')}/orderlens-injected/seed={seed}"
+    if target is not None:
+        for n in ("historical", "shipments", "vulnerability", "allocation"):
+            changed[n].write.mode("overwrite").parquet(f"{target}/{n}")
+            changed[n] = spark.read.parquet(f"{target}/{n}")
+        key_rows = [(scenario, k, str(v)) for scenario, kv in keys.items() for k, v in kv.items()]
+        spark.createDataFrame(key_rows, "scenario string, key string, value string") \
+            .write.mode("overwrite").parquet(f"{target}/keys")
+    return verify.verify_all(changed, keys)

@@ -48,12 +48,20 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the declared columns in declared order, cast to their declared types."""
-    present = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in present]
+    """Select the declared columns in declared order, cast to their declared types.
+
+    Columns already of the declared type are selected as they are (no alias),
+    which keeps the plan free of no-op projections.
+    """
+    actual = {f.name: f.dataType for f in df.schema.fields}
+    missing = [f.name for f in schema.fields if f.name not in actual]
     if missing:
         raise ValueError(f"table is missing declared columns: {missing}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    if [f.name for f in df.schema.fields] == [f.name for f in schema.fields] and all(
+            actual[f.name] == f.dataType for f in schema.fields):
+        return df
+    return df.select([F.col(f.name) if actual[f.name] == f.dataType else F.col(f.name).cast(f.dataType).alias(f.name)
+                      for f in schema.fields])
 
 
 def dcs_from_columns(columns) -> list[str]:

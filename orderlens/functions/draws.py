@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 _TWO_52 = float(2 ** 52)
 _NULL = "\u0000"
 _SEP = "\u001f"
-GAMMA_ATTEMPTS = 10
+GAMMA_ATTEMPTS = 6
 
 
 def row_key(*cols) -> Column:
@@ -75,8 +75,9 @@ def gamma(seed: int, name: str, key: Column, shape: float, scale: float = 1.0) -
     """Gamma(shape, scale) by Marsaglia and Tsang (2000).
 
     Each attempt uses its own keyed normal and uniform; the first accepted
-    attempt wins. With ``GAMMA_ATTEMPTS`` attempts the chance that none is
-    accepted is below 1e-12, and then the last proposal is used.
+    attempt wins. Each attempt is accepted with probability above 0.95 for
+    the shapes used here, so with ``GAMMA_ATTEMPTS`` attempts fewer than one
+    row in 10^7 falls back to the last proposal.
     """
     if shape <= 0:
         raise ValueError("shape must be positive")

@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.periods import last_month
-from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, verify
-from orderlens.plans import history, open_orders, snapshots
+from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, synth, verify
+from orderlens.operators import profile
+from orderlens.plans import answers, history, open_orders, snapshots
+from orderlens.sources import catalog, sinks
+from orderlens.sources import tables as tables_io
 from orderlens.session import checkpoint_dir
 from orderlens.sources.tables import Dataset
 
@@ -421,3 +424,116 @@ def inject_and_verify(spark: SparkSession, folder: str, output: str | None = Non
         spark.createDataFrame(key_rows, "scenario string, key string, value string") \
             .write.mode("overwrite").parquet(f"{target}/keys")
     return verify.verify_all(changed, keys)
+
+
+# --------------------------------------------------------------- synthesis
+
+def _scale(ds: Dataset, per_material: int) -> int:
+    """A fact size that grows with the product dimension."""
+    return per_material * ds["dim_product"].count()
+
+
+def synth_atp(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED) -> DataFrame:
+    ds = _ds(spark, folder)
+    return synth.synth_atp(ds["dim_product"], ds["dim_location"], ds["vulnerability"], ds.as_of(as_of), seed)
+
+
+def synth_inbound(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED, weeks: int = 14) -> DataFrame:
+    ds = _ds(spark, folder)
+    return synth.synth_inbound(ds["dim_product"], ds["dim_location"], ds["vulnerability"], ds.as_of(as_of), seed,
+                               weeks)
+
+
+def synth_allocation(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED, days: int = 90) -> DataFrame:
+    ds = _ds(spark, folder)
+    series = enrich.weekly_series(ds["vulnerability"])
+    out = synth.synth_allocation(ds["dim_product"], ds["dim_customer"], series, ds.as_of(as_of), seed, days)
+    return out.select("PARENT_CODE", "CALENDAR_DT", "PERIOD", "CUSTOMER_GROUP", "ALLOC_STATUS", "KC",
+                      "ALLOCATED_QTY", "ORDERED_QTY", "REMAINING_QTY", "PCT_CONSUMED")
+
+
+def synth_open_orders(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED,
+                      lines_per_material: int = 70) -> DataFrame:
+    """Open-order lines, about 70 per product by default, in the full snapshot schema."""
+    ds = _ds(spark, folder)
+    return synth.synth_open_orders(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"],
+                                   ds["vulnerability"], _scale(ds, lines_per_material), ds.as_of(as_of), seed)
+
+
+def synth_history(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED,
+                  lines_per_material: int = 630) -> DataFrame:
+    """Past order lines, about 630 per product by default, in the full history schema."""
+    ds = _ds(spark, folder)
+    series = enrich.weekly_series(ds["vulnerability"]).withColumnRenamed("risk", "risk_index")
+    return synth.synth_history(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"], series,
+                               ds["allocation"], _scale(ds, lines_per_material), ds.as_of(as_of), seed)
+
+
+def synthesize_dataset(spark: SparkSession, folder: str, output: str | None = None, as_of=None,
+                       seed: int = DEFAULT_SEED, open_per_material: int = 70,
+                       history_per_material: int = 630) -> DataFrame:
+    """A full synthetic dataset from the folder's three dimensions; one row per table with its size.
+
+    With ``output`` every table is written there as Parquet (overwritten) and
+    the sizes are read back from the written tables.
+    """
+    ds = _ds(spark, folder)
+    n = ds["dim_product"].count()
+    tables = synth.synthesize_dataset(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"],
+                                      ds.as_of(as_of), seed, open_per_material * n, history_per_material * n)
+    if output is not None:
+        for name, df in tables.items():
+            df.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{name}.parquet")
+        tables = {name: spark.read.parquet(f"{output.rstrip('/')}/{name}.parquet") for name in tables}
+    return _table_sizes(tables)
+
+
+def _table_sizes(tables: dict) -> DataFrame:
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
+        for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ------------------------------------------------- loading, export, publish
+
+def load_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Read every table of the folder with its declared schema and register it by name."""
+    return tables_io.load_tables(spark, folder)
+
+
+def export_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write a headed CSV copy of every table; one row per table with its row count."""
+    target = output or sinks.default_output(spark, "csv")
+    tables = tables_io.read_tables(spark, folder)
+    sinks.write_csv(tables, target)
+    written = {name: tables_io.read_table(spark, f"{target.rstrip('/')}/{name}.csv", name, "csv")
+               for name in tables}
+    return sinks.table_sizes(written)
+
+
+def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, smallest example and description of every column of every table."""
+    return profile.profile_tables(spark, tables_io.read_tables(spark, folder))
+
+
+def publish_tables(spark: SparkSession, folder: str, namespace: str = "orderlens", parquet_copy: str | None = None,
+                   partition_by=None) -> DataFrame:
+    """Validate the dataset, then publish every table with descriptions into ``namespace``.
+
+    Raises ``QualityGateError`` and writes nothing when any quality rule fails.
+    """
+    tables = tables_io.read_tables(spark, folder)
+    return catalog.publish_checked(spark, tables, namespace, partition_by=partition_by, parquet_copy=parquet_copy)
+
+
+def answer_questions(spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None,
+                     as_of=None) -> DataFrame:
+    """Answer all 33 questions for one as-of date and write each answer as its own table."""
+    ds = _ds(spark, folder)
+    if output is None and namespace is None:
+        output = sinks.default_output(spark, "answers")
+    return answers.answer_questions(spark, ds, ds.as_of(as_of), output=output, namespace=namespace)

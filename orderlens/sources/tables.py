@@ -20,6 +20,19 @@ from pyspark.sql import types as T
 
 from orderlens.sources import schemas
 
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "mode": "FAILFAST",
+    "multiLine": "true",
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "nullValue": "",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 _DC_COLUMN = re.compile(r"^(?P<dc>[A-Za-z0-9]+)_ATP_EA$")
 
 
@@ -76,8 +89,7 @@ def read_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet",
             header = spark.read.option("header", True).csv(path).columns
             dcs = dcs_from_columns(header)
         schema = schemas.schema_for(table, dcs)
-        return (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
-                .option("multiLine", True).option("escape", '"').csv(path))
+        return (spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path))
     raw = spark.read.parquet(path)
     if table == "shipments" and dcs is None:
         dcs = dcs_from_columns(raw.columns)

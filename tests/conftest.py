@@ -17,8 +17,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    import tempfile
     from orderlens.session import local_session
-    session = local_session("orderlens-tests", cores="*", shuffle_partitions=8)
+    scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = local_session("orderlens-tests", cores="*", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     yield session
     session.stop()
 

@@ -78,7 +78,7 @@ def test_publish_clean_data_with_comments(spark, sf0001):
     again = {r.table_name: r.row_count for r in catalog.publish_checked(spark, tables, "pub_ns").collect()}
     assert first == again and set(first) == set(tables)
     assert first["historical"] == tables["historical"].count()
-    cols = {c.name: c.description for c in spark.catalog.listColumns("historical", "pub_ns")}
+    cols = {c.name: c.description for c in spark.catalog.listColumns("pub_ns.historical")}
     assert cols["FST_PLAN_GI_DT"] == profile.DOCS[("historical", "FST_PLAN_GI_DT")]
     assert spark.catalog.getTable("pub_ns.historical").description == profile.TABLE_DOCS["historical"]
     assert os.path.isdir(f"{copy}/historical.parquet")

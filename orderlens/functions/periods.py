@@ -75,3 +75,32 @@ def month_of(col: str | Column) -> Column:
 
 def monday_on_or_before(d: dt.date) -> dt.date:
     return d - dt.timedelta(days=d.weekday())
+
+
+def period(kind: str, as_of, n: int = 3) -> tuple[dt.date | None, dt.date | None]:
+    """Reporting period relative to ``as_of`` as [start, end) literal dates (None is open).
+
+    kinds: ``last_month``, ``this_month``, ``this_year``, ``since_last_month`` (open-ended from
+    the first day of the previous month), ``trailing_months`` (n months back, open-ended) and
+    ``trailing_days`` (n days back, open-ended).
+    """
+    d = to_date(as_of)
+    if kind == "last_month":
+        return last_month(d)
+    if kind == "this_month":
+        return this_month(d)
+    if kind == "this_year":
+        return this_year(d)
+    if kind == "since_last_month":
+        return last_month(d)[0], None
+    if kind == "trailing_months":
+        return trailing_months_start(d, n), None
+    if kind == "trailing_days":
+        return d - dt.timedelta(days=n), None
+    raise ValueError(f"unknown period {kind!r}")
+
+
+def in_period(col: str | Column, kind: str, as_of, n: int = 3) -> Column:
+    """Row filter for ``period(kind, as_of, n)`` on a date column."""
+    start, end = period(kind, as_of, n)
+    return in_range(col, start, end)

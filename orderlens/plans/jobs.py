@@ -537,3 +537,10 @@ def answer_questions(spark: SparkSession, folder: str, output: str | None = None
     if output is None and namespace is None:
         output = sinks.default_output(spark, "answers")
     return answers.answer_questions(spark, ds, ds.as_of(as_of), output=output, namespace=namespace)
+
+
+def stock_cover_by_material(spark: SparkSession, folder: str) -> DataFrame:
+    """ATP plus near-term inbound against the open-order book, per material and DC."""
+    ds = _ds(spark, folder)
+    return snapshots.stock_cover_by_material(ds["atp_snapshot"], ds["inbound_schedule"], ds["shipments"],
+                                             ds["dim_product"])

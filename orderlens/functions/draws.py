@@ -22,15 +22,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_52 = float(2 ** 52)
-_NULL = "\u0000"
-_SEP = "\u001f"
 GAMMA_ATTEMPTS = 6
 
 
 def row_key(*cols) -> Column:
-    """One string per row from the key columns; nulls and separators cannot collide."""
-    parts = [F.coalesce((F.col(c) if isinstance(c, str) else c).cast("string"), F.lit(_NULL)) for c in cols]
-    return F.concat_ws(_SEP, *parts)
+    """The key columns as one hashable value.
+
+    The columns are hashed as they are (no conversion to text). A hash skips
+    null fields, so a bitmask of which columns are null is added, which keeps
+    (null, 'a') and ('a', null) apart.
+    """
+    cs = [F.col(c) if isinstance(c, str) else c for c in cols]
+    masks = []
+    for start in range(0, len(cs), 62):
+        mask = F.lit(0).cast("bigint")
+        for i, c in enumerate(cs[start:start + 62]):
+            mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+        masks.append(mask)
+    return F.struct(*cs, *masks)
 
 
 def uniform(seed: int, name: str, key: Column) -> Column:

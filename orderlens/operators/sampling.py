@@ -66,23 +66,14 @@ def sample_foreign_keys(df: DataFrame, dim: DataFrame, dim_key: str, seed: int,
     return df.withColumn("_fk_idx", pick).join(indexed, "_fk_idx", "left").drop("_fk_idx")
 
 
-def flag_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None, by=None,
-               scope: Column | None = None, name: str = "_picked", buckets: int = SAMPLE_BUCKETS,
-               draw: str = "sample") -> DataFrame:
-    """Mark exactly min(k, n) rows without replacement, overall or per group of ``by``.
+def _boundaries(df: DataFrame, seed: int, k, fraction, by, scope, buckets: int, draw: str):
+    """Rank rows by a keyed uniform and find, per group, the boundary bucket of an exact-size sample.
 
-    With ``fraction`` the size is round(f × n) per group, halves to even.
-    Only rows where ``scope`` holds are candidates; the others keep false.
-    Rows are ranked by a keyed uniform of their values. The uniform's bucket
-    counts are accumulated per group to find the boundary bucket; rows below it
-    are taken as they are and only the boundary bucket is ranked row by row,
-    so even a group holding most of the table is never sorted in one task.
-    Repeated rows are ranked by occurrence, so a row is drawn at most as often
-    as it occurs.
+    Returns (ranked rows with ``_in``, ``_u``, ``_b``; one row per group with
+    ``_edge`` = boundary bucket and ``_rest`` = rows to take from it).
     """
     if (k is None) == (fraction is None):
         raise ValueError("give exactly one of k and fraction")
-    by = list(by or [])
     cols = list(df.columns)
     inside = F.coalesce(scope, F.lit(False)) if scope is not None else F.lit(True)
     u = draws.uniform(seed, draw, draws.row_key(*cols))
@@ -101,30 +92,63 @@ def flag_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float |
              .withColumn("_before", F.col("_cum") - F.col("_bn"))
              .where((F.col("_before") < F.col("_target")) & (F.col("_cum") >= F.col("_target")))
              .select(*by, F.col("_b").alias("_edge"), (F.col("_target") - F.col("_before")).alias("_rest")))
-    joined = ranked.join(edges, by, "left") if by else _attach_single(ranked, edges)
-    at_edge = F.col("_in") & (F.col("_b") == F.col("_edge"))
-    below = F.coalesce(F.col("_in") & (F.col("_b") < F.col("_edge")), F.lit(False))
+    return ranked, edges
+
+
+def _attach_edges(ranked: DataFrame, edges: DataFrame, by) -> DataFrame:
+    if by:
+        return ranked.join(edges, list(by), "left")
+    edge = edges.select(F.max(F.struct("_edge", "_rest")).alias("_e")).scalar()
+    return (ranked.withColumn("_e", edge).withColumn("_edge", F.col("_e._edge"))
+            .withColumn("_rest", F.col("_e._rest")).drop("_e"))
+
+
+def _edge_rank(cols, by) -> Column:
     order = [F.col("_u")] + [F.col(c).asc_nulls_first() for c in cols]
-    edge_rows = joined.where(F.coalesce(at_edge, F.lit(False)))
-    other_rows = joined.where(~F.coalesce(at_edge, F.lit(False)))
-    pos = F.row_number().over(Window.partitionBy(*gkeys, F.col("_b")).orderBy(*order))
-    edge_rows = edge_rows.withColumn(name, pos <= F.col("_rest"))
-    other_rows = other_rows.withColumn(name, below)
-    return edge_rows.unionByName(other_rows).select(*cols, name)
+    return F.row_number().over(Window.partitionBy(*[F.col(c) for c in by], F.col("_b")).orderBy(*order))
+
 
+def flag_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None, by=None,
+               scope: Column | None = None, name: str = "_picked", buckets: int = SAMPLE_BUCKETS,
+               draw: str = "sample") -> DataFrame:
+    """Mark exactly min(k, n) rows without replacement, overall or per group of ``by``.
 
-def _attach_single(ranked: DataFrame, edges: DataFrame) -> DataFrame:
-    """Attach the one-row boundary of an ungrouped sample to every row (a scalar per column)."""
-    return (ranked.withColumn("_edge", edges.select(F.max("_edge")).scalar())
-            .withColumn("_rest", edges.select(F.max("_rest")).scalar()))
+    With ``fraction`` the size is round(f × n) per group, halves to even.
+    Only rows where ``scope`` holds are candidates; the others keep false.
+    Rows are ranked by a keyed uniform of their values. The uniform's bucket
+    counts are accumulated per group to find the boundary bucket; rows below it
+    are taken as they are and only the boundary bucket is ranked row by row,
+    so even a group holding most of the table is never sorted in one task.
+    Repeated rows are ranked by occurrence, so a row is drawn at most as often
+    as it occurs.
+    """
+    by = list(by or [])
+    cols = list(df.columns)
+    ranked, edges = _boundaries(df, seed, k, fraction, by, scope, buckets, draw)
+    joined = _attach_edges(ranked, edges, by)
+    at_edge = F.coalesce(F.col("_in") & (F.col("_b") == F.col("_edge")), F.lit(False))
+    below = F.coalesce(F.col("_in") & (F.col("_b") < F.col("_edge")), F.lit(False))
+    edge_rows = joined.where(at_edge).withColumn(name, _edge_rank(cols, by) <= F.col("_rest"))
+    other_rows = joined.where(~at_edge).withColumn(name, below)
+    return edge_rows.unionByName(other_rows).select(*cols, name)
 
 
 def sample_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float | None = None,
                  by=None, buckets: int = SAMPLE_BUCKETS) -> DataFrame:
-    """Exactly min(k, n) rows without replacement, overall or per group of ``by`` (see ``flag_exact``)."""
+    """Exactly min(k, n) rows without replacement, overall or per group of ``by``.
+
+    Two passes: one counts rows per uniform bucket, the other keeps only rows
+    at or below their group's boundary bucket and ranks them within their
+    bucket, so only the sample itself (plus part of one bucket) is shuffled.
+    """
+    by = list(by or [])
     cols = list(df.columns)
-    flagged = flag_exact(df, seed, k=k, fraction=fraction, by=by, buckets=buckets)
-    return flagged.where(F.col("_picked")).select(*cols)
+    ranked, edges = _boundaries(df, seed, k, fraction, by, None, buckets, "sample")
+    kept = _attach_edges(ranked, edges, by).where(F.col("_b") <= F.col("_edge"))
+    pos = _edge_rank(cols, by)
+    return (kept.withColumn("_pos", pos)
+            .where((F.col("_b") < F.col("_edge")) | (F.col("_pos") <= F.col("_rest")))
+            .select(*cols))
 
 
 def expand_hierarchy(parents: DataFrame, key: str, name: str, n=3, seed: int = 0, max_draw: int = 9,

@@ -29,17 +29,11 @@ def row_key(*cols) -> Column:
     """The key columns as one hashable value.
 
     The columns are hashed as they are (no conversion to text). A hash skips
-    null fields, so a bitmask of which columns are null is added, which keeps
+    null fields, so the key also carries which columns are null, which keeps
     (null, 'a') and ('a', null) apart.
     """
     cs = [F.col(c) if isinstance(c, str) else c for c in cols]
-    masks = []
-    for start in range(0, len(cs), 62):
-        mask = F.lit(0).cast("bigint")
-        for i, c in enumerate(cs[start:start + 62]):
-            mask = mask + F.when(c.isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
-        masks.append(mask)
-    return F.struct(*cs, *masks)
+    return F.struct(*cs, F.array(*[c.isNull() for c in cs]))
 
 
 def uniform(seed: int, name: str, key: Column) -> Column:

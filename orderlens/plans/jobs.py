@@ -410,12 +410,12 @@ def inject_and_verify(spark: SparkSession, folder: str, output: str | None = Non
     ds = _ds(spark, folder)
     names = ["historical", "shipments", "vulnerability", "allocation", "dim_product", "dim_location"]
     tables = {n: ds[n] for n in names}
-    changed, keys = inject.inject_all(tables, ds.as_of(as_of), seed)
+    shared = checkpoint_dir(spark)
+    stage = (lambda df: df.checkpoint(eager=True)) if shared else None
+    changed, keys = inject.inject_all(tables, ds.as_of(as_of), seed, stage)
     target = output
-    if target is None:
-        shared = checkpoint_dir(spark)
-        if shared:
-            target = f"{shared.rstrip('/')}/orderlens-injected/seed={seed}"
+    if target is None and shared:
+        target = f"{shared.rstrip('/')}/orderlens-injected/seed={seed}"
     if target is not None:
         for n in ("historical", "shipments", "vulnerability", "allocation"):
             changed[n].write.mode("overwrite").parquet(f"{target}/{n}")

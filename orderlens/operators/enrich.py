@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import codes, labels
 from orderlens.functions.periods import week_start
+from orderlens.operators import sampling
 from orderlens.operators.calendar import distribution_centers
 
 
@@ -476,19 +477,27 @@ def dedupe_names(df: DataFrame, name: str = "ship_to_nm", key: str = "ship_to_nu
     suffixed candidate can only collide with a name of the same family (the
     name with trailing `` <n>`` parts removed), so families are solved
     independently. A family holding a single stored name, the usual case, is
-    numbered with ``row_number`` over that name. Only families that mix
-    several stored names (``X`` and a real ``X 2``) need the one-by-one
-    assignment, done per family with ``applyInPandas``.
+    numbered by its rank in (key, other columns) order, computed from a global
+    index so a name shared by most rows is still spread over many tasks.
+    Only families that mix several stored names (``X`` and a real ``X 2``)
+    need the one-by-one assignment, done per family with ``applyInPandas``.
     """
     rest = [c for c in df.columns if c not in (key, name)]
     ordering = ([F.col(key).cast("string").asc_nulls_first(), F.col(name).asc_nulls_first()]
                 + [F.col(c).asc_nulls_first() for c in rest])
     family = F.regexp_replace(F.col(name), r"( [0-9]+)+$", "")
-    keyed = (df.withColumn("_family", family)
-             .withColumn("_names", F.size(F.collect_set(name).over(Window.partitionBy("_family")))))
-    simple = keyed.where((F.col("_names") <= 1) | F.col(name).isNull())
-    rank = F.row_number().over(Window.partitionBy(name).orderBy(*ordering))
-    simple_out = (simple.withColumn("_k", rank)
+    with_family = df.withColumn("_family", family)
+    names_per_family = (with_family.groupBy(F.col("_family").alias("_fam"))
+                        .agg(F.count_distinct(name).alias("_names")))
+    keyed = (with_family.join(names_per_family, with_family["_family"].eqNullSafe(names_per_family["_fam"]), "left")
+             .drop("_fam"))
+    simple = keyed.where((F.col("_names") <= 1) | F.col(name).isNull()).drop("_family", "_names")
+    # Rank within a name without gathering the name in one task: a global index in
+    # (name, key, rest) order minus the name's first index.
+    indexed = sampling.dense_index(simple, [name, key, *rest], "_gidx")
+    firsts = indexed.groupBy(F.col(name).alias("_fname")).agg(F.min("_gidx").alias("_first"))
+    ranked = indexed.join(firsts, indexed[name].eqNullSafe(firsts["_fname"]), "left")
+    simple_out = (ranked.withColumn("_k", F.col("_gidx") - F.col("_first") + 1)
                   .select(F.col(key).cast("string").alias("ship_to_num"), F.col(name).alias("ship_to_nm"),
                           F.when(F.col(name).isNull(), F.lit(None).cast("string"))
                           .when(F.col("_k") == 1, F.col(name))

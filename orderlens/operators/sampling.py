@@ -190,6 +190,39 @@ def with_group_effect(df: DataFrame, group_cols, seed: int, name: str, lo: float
     return df.withColumn(name, F.lit(lo) + F.lit(hi - lo) * draws.uniform(seed, name, draws.row_key(*group_cols)))
 
 
+def draw_column(seed: int, name: str, key: Column, kind: str, *params) -> Column:
+    """One keyed draw by kind: uniform, integer(lo, hi), bernoulli(p), sparse(p), digits(n),
+    normal(mean, sd), lognormal(mu, sigma), gamma(shape, scale), beta(a, b),
+    categorical(values[, weights])."""
+    if kind == "uniform":
+        return draws.uniform(seed, name, key)
+    if kind == "integer":
+        return draws.integer(seed, name, key, *params)
+    if kind == "bernoulli":
+        return draws.bernoulli(seed, name, key, *params)
+    if kind == "sparse":
+        return F.when(draws.bernoulli(seed, f"{name}#gate", key, params[0]), draws.uniform(seed, name, key))
+    if kind == "digits":
+        return draws.digits(seed, name, key, *params)
+    if kind == "normal":
+        return draws.normal(seed, name, key, *params)
+    if kind == "lognormal":
+        return draws.lognormal(seed, name, key, *params)
+    if kind == "gamma":
+        return draws.gamma(seed, name, key, *params)
+    if kind == "beta":
+        return draws.beta(seed, name, key, *params)
+    if kind == "categorical":
+        return draws.categorical(seed, name, key, *params)
+    raise ValueError(f"unknown draw kind {kind!r}")
+
+
+def with_draws(df: DataFrame, key_cols, seed: int, specs: dict) -> DataFrame:
+    """Add one keyed draw column per ``specs`` entry (name -> (kind, *params)), keyed by ``key_cols``."""
+    key = draws.row_key(*key_cols)
+    return df.withColumns({name: draw_column(seed, name, key, spec[0], *spec[1:]) for name, spec in specs.items()})
+
+
 def with_keyed_draws(df: DataFrame, key_cols, seed: int) -> DataFrame:
     """Uniform, integer, Bernoulli, sparse and 9-digit identifier draws keyed by ``key_cols``."""
     key = draws.row_key(*key_cols)

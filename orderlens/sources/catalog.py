@@ -93,6 +93,18 @@ def publish_checked(spark: SparkSession, tables: Mapping[str, DataFrame], namesp
     return publish(spark, tables, namespace, docs, partition_by=partition_by)
 
 
+def apply_comments(spark: SparkSession, namespace: str, table: str, docs: Mapping = profile.DOCS,
+                   table_docs: Mapping = profile.TABLE_DOCS) -> None:
+    """Store the table description and each documented column's description on an existing table."""
+    full = f"`{namespace}`.`{table}`"
+    if table_docs.get(table):
+        spark.sql(f"COMMENT ON TABLE {full} IS '{_sql_text(table_docs[table])}'")
+    for column in spark.table(full).columns:
+        text = docs.get((table, column))
+        if text:
+            spark.sql(f"ALTER TABLE {full} ALTER COLUMN `{column}` COMMENT '{_sql_text(text)}'")
+
+
 def list_tables(spark: SparkSession, namespace: str) -> DataFrame:
     """The tables published in ``namespace``."""
     return spark.sql(f"SHOW TABLES IN `{namespace}`")

@@ -112,3 +112,13 @@ def test_publish_converges_after_a_lost_catalog_entry(spark, sf0001):
     small["dim_location"].write.mode("overwrite").parquet(f"{location}/dim_location")
     out = catalog.publish(spark, small, "rerun_ns").collect()
     assert out[0].row_count == small["dim_location"].count()
+
+
+def test_apply_comments_on_existing_table(spark, sf0001):
+    loc = tables_io.Dataset(spark, sf0001)["dim_location"]
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS comment_ns")
+    loc.write.mode("overwrite").saveAsTable("comment_ns.dim_location")
+    catalog.apply_comments(spark, "comment_ns", "dim_location")
+    cols = {c.name: c.description for c in spark.catalog.listColumns("comment_ns.dim_location")}
+    assert cols["plnt_cd"] == profile.DOCS[("dim_location", "plnt_cd")]
+    assert spark.catalog.getTable("comment_ns.dim_location").description == profile.TABLE_DOCS["dim_location"]

@@ -142,3 +142,15 @@ def test_weighted_category_shares(spark, sf001):
     if m > 500:
         aloc = biased.where(F.col("cut_reason") == "ALOC").count() / m
         assert _within(aloc, 0.75, math.sqrt(0.75 * 0.25), m)
+
+
+def test_generic_draw_specs(spark):
+    df = _frame(spark, 50_000)
+    out = sampling.with_draws(df, ["key"], 2, {"a": ("uniform",), "n": ("normal", 10.0, 2.0),
+                                               "c": ("categorical", ["x", "y"], [0.25, 0.75]),
+                                               "g": ("gamma", 3.0, 2.0)})
+    r = out.agg(F.avg("a"), F.avg("n"), F.avg((F.col("c") == "y").cast("int")), F.avg("g")).first()
+    assert _within(r[0], 0.5, math.sqrt(1 / 12), 50_000)
+    assert _within(r[1], 10.0, 2.0, 50_000)
+    assert _within(r[2], 0.75, math.sqrt(0.1875), 50_000)
+    assert _within(r[3], 6.0, math.sqrt(12.0), 50_000)

@@ -37,20 +37,24 @@ def test_report_has_34_rules(spark, sf001):
 
 def test_null_operand_and_mixed_status_are_violations(spark):
     hist = spark.createDataFrame(
-        [(10.0, None, 5.0, "2026-01-01", "2026-01-02", "NO", None, "Standard", None, None, None, None)],
-        "ORDR_QTY double, DELV_QTY double, CUT_QTY double, ORDR_MATL_ALLOC_DT string, FST_PLAN_GI_DT string, "
-        "CANCELLED_FL string, CANCELLED_RSN_CD string, ORDR_TYPE_DESC string, FST_ACTL_SHIP_DT date, "
-        "LATE_FL_MAD_IND string, DELV_VAL double, ORDR_VAL double",
-    ).withColumn("ORDR_MATL_ALLOC_DT", __import__("pyspark.sql.functions", fromlist=["col"]).col(
-        "ORDR_MATL_ALLOC_DT").cast("date")).withColumn(
-        "FST_PLAN_GI_DT", __import__("pyspark.sql.functions", fromlist=["col"]).col("FST_PLAN_GI_DT").cast("date"))
+        [(10.0, None, 5.0, dt.date(2026, 1, 1), dt.date(2026, 1, 2))],
+        "ORDR_QTY double, DELV_QTY double, CUT_QTY double, ORDR_MATL_ALLOC_DT date, FST_PLAN_GI_DT date")
     alloc = spark.createDataFrame(
         [("P1", dt.date(2026, 1, 1), "AM", "G1", None), ("P1", dt.date(2026, 1, 1), "AM", "G2", "On Allocation"),
          ("P2", dt.date(2026, 1, 1), "AM", "G1", None), ("P2", dt.date(2026, 1, 1), "AM", "G2", None)],
         "PARENT_CODE string, CALENDAR_DT date, PERIOD string, CUSTOMER_GROUP string, ALLOC_STATUS string")
+    wanted = ("historical_delivered_le_ordered", "historical_cut_identity", "historical_gi_after_order",
+              "allocation_status_uniform")
     report = {r.check_name: r.violations for r in quality.run_checks(
-        {"historical": hist, "allocation": alloc},
-        [r for r in quality.RULES if r.name in ("historical_delivered_le_ordered", "historical_cut_identity",
-                                                "allocation_status_uniform")]).collect()}
+        {"historical": hist, "allocation": alloc}, [r for r in quality.RULES if r.name in wanted]).collect()}
     assert report == {"historical_delivered_le_ordered": 1, "historical_cut_identity": 1,
-                      "allocation_status_uniform": 1}
+                      "historical_gi_after_order": 0, "allocation_status_uniform": 1}
+
+
+def test_absent_stock_tables_are_skipped(spark, sf0001):
+    from orderlens.sources.tables import Dataset
+    ds = Dataset(spark, sf0001)
+    tables = {n: ds[n] for n in ds.present() if n not in ("atp_snapshot", "inbound_schedule")}
+    names = [r.check_name for r in quality.quality_report(tables).collect()]
+    assert len(names) == 34 - 6
+    assert "atp_cases_identity" not in names and "inbound_qty" not in names

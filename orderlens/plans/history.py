@@ -412,3 +412,50 @@ SELECT CUST_SEG_CD, PLNT_CD, order_lines,
 FROM g
 ORDER BY pct_late DESC NULLS LAST, CUST_SEG_CD NULLS LAST, PLNT_CD NULLS LAST
 """
+
+
+def cut_share_in_allocation_weeks(historical: DataFrame, dim_product: DataFrame, allocation: DataFrame,
+                                  as_of=None, months: int = 3) -> DataFrame:
+    """Per DC and GI month of the trailing quarter: cut cases, and the share of them on lines whose
+    parent was on allocation at any time in the line's goods-issue week.
+
+    This attributes cuts to allocation by week rather than by the exact day,
+    the grain at which allocation status drives cut reasons. The allocation
+    flags are aggregated to one row per (parent, week) before the join.
+    """
+    from orderlens.operators.enrich import allocation_weeks
+    start = periods.trailing_months_start(_as_of(as_of), months)
+    lines = (historical.where(periods.in_range("FST_PLAN_GI_DT", start) & (F.col("CUT_QTY") > 0))
+             .select("PLNT_CD", "MATERIAL", "FST_PLAN_GI_DT", "CUT_QTY"))
+    parents = dim_product.groupBy(F.col("material").alias("_m")).agg(F.min("material_parent_cd").alias("_parent"))
+    flags = allocation_weeks(allocation).select(F.col("PARENT_CODE").alias("_p"), F.col("week").alias("_w"),
+                                                F.col("on_allocation").alias("_on"))
+    joined = (lines.join(parents, lines["MATERIAL"] == parents["_m"], "left")
+              .withColumn("_week", periods.week_start("FST_PLAN_GI_DT")))
+    joined = joined.join(flags, (joined["_parent"] == flags["_p"]) & (joined["_week"] == flags["_w"]), "left")
+    on_alloc = F.coalesce(F.col("_on"), F.lit(False))
+    return (joined.groupBy("PLNT_CD", periods.month_of("FST_PLAN_GI_DT").alias("month"))
+            .agg(F.sum("CUT_QTY").alias("cut_cases"),
+                 F.sum(F.when(on_alloc, F.col("CUT_QTY")).otherwise(F.lit(0.0))).alias("cut_cases_on_allocation"))
+            .withColumn("pct_on_allocation", pct("cut_cases_on_allocation", "cut_cases"))
+            .orderBy(*asc("PLNT_CD", "month")))
+
+
+CUT_SHARE_IN_ALLOCATION_WEEKS_SQL = f"""
+WITH {_AS_OF_CTE},
+f AS (SELECT PARENT_CODE, CAST(date_trunc('week', CALENDAR_DT) AS DATE) AS week,
+             bool_or(coalesce(ALLOC_STATUS = 'On Allocation', false)) AS on_allocation
+      FROM allocation GROUP BY 1, 2),
+d AS (SELECT material, min(material_parent_cd) AS parent FROM dim_product GROUP BY material),
+l AS (SELECT h.PLNT_CD, CAST(date_trunc('month', h.FST_PLAN_GI_DT) AS DATE) AS month, h.CUT_QTY,
+             coalesce(f.on_allocation, false) AS on_alloc
+      FROM historical h CROSS JOIN p
+      LEFT JOIN d ON d.material = h.MATERIAL
+      LEFT JOIN f ON f.PARENT_CODE = d.parent AND f.week = CAST(date_trunc('week', h.FST_PLAN_GI_DT) AS DATE)
+      WHERE h.CUT_QTY > 0 AND {_T3M.replace('FST_PLAN_GI_DT', 'h.FST_PLAN_GI_DT')})
+SELECT PLNT_CD, month, sum(CUT_QTY) AS cut_cases,
+       sum(CASE WHEN on_alloc THEN CUT_QTY ELSE 0 END) AS cut_cases_on_allocation,
+       {_sql_pct("sum(CASE WHEN on_alloc THEN CUT_QTY ELSE 0 END)", "sum(CUT_QTY)")} AS pct_on_allocation
+FROM l GROUP BY PLNT_CD, month
+ORDER BY PLNT_CD NULLS LAST, month NULLS LAST
+"""

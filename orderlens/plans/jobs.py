@@ -544,3 +544,10 @@ def stock_cover_by_material(spark: SparkSession, folder: str) -> DataFrame:
     ds = _ds(spark, folder)
     return snapshots.stock_cover_by_material(ds["atp_snapshot"], ds["inbound_schedule"], ds["shipments"],
                                              ds["dim_product"])
+
+
+def cut_share_in_allocation_weeks(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Trailing-quarter cut cases per DC and month, with the share cut while the parent was on allocation."""
+    ds = _ds(spark, folder)
+    return history.cut_share_in_allocation_weeks(ds["historical"], ds["dim_product"], ds["allocation"],
+                                                 ds.as_of(as_of))

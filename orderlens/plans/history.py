@@ -459,3 +459,34 @@ SELECT PLNT_CD, month, sum(CUT_QTY) AS cut_cases,
 FROM l GROUP BY PLNT_CD, month
 ORDER BY PLNT_CD NULLS LAST, month NULLS LAST
 """
+
+
+def late_shipment_rate_by_lane_week(historical: DataFrame, as_of=None, weeks: int = 8, min_lines: int = 5) -> DataFrame:
+    """Share of shipped lines flagged late (stored flag 'YES') per lane and GI week, over the
+    ``weeks`` weeks before as_of's week (open-ended, so later weeks count too).
+
+    Lanes are (CUST_SEG_CD, PLNT_CD); groups with fewer than ``min_lines`` shipped
+    lines are dropped; worst first.
+    """
+    start = periods.monday_on_or_before(_as_of(as_of)) - dt.timedelta(days=7 * weeks)
+    shipped = historical.where(periods.in_range("FST_PLAN_GI_DT", start) & F.col("FST_ACTL_SHIP_DT").isNotNull())
+    return (shipped.groupBy("CUST_SEG_CD", "PLNT_CD", periods.week_start("FST_PLAN_GI_DT").alias("week"))
+            .agg(F.count(F.lit(1)).alias("shipped_lines"),
+                 count_if(F.col("LATE_FL_MAD_IND") == "YES").alias("late_lines"))
+            .where(F.col("shipped_lines") >= min_lines)
+            .withColumn("late_pct", pct("late_lines", "shipped_lines"))
+            .orderBy(*desc("late_pct"), *asc("CUST_SEG_CD", "PLNT_CD", "week")))
+
+
+LATE_SHIPMENT_RATE_BY_LANE_WEEK_SQL = f"""
+WITH {_AS_OF_CTE}
+SELECT CUST_SEG_CD, PLNT_CD, CAST(date_trunc('week', FST_PLAN_GI_DT) AS DATE) AS week, count(*) AS shipped_lines,
+       count(*) FILTER (WHERE LATE_FL_MAD_IND = 'YES') AS late_lines,
+       {_sql_pct("count(*) FILTER (WHERE LATE_FL_MAD_IND = 'YES')", "count(*)")} AS late_pct
+FROM historical, p
+WHERE FST_ACTL_SHIP_DT IS NOT NULL
+  AND FST_PLAN_GI_DT >= CAST(date_trunc('week', p.as_of) - INTERVAL 56 DAY AS DATE)
+GROUP BY 1, 2, 3
+HAVING count(*) >= 5
+ORDER BY late_pct DESC NULLS LAST, CUST_SEG_CD NULLS LAST, PLNT_CD NULLS LAST, week NULLS LAST
+"""

@@ -551,3 +551,9 @@ def cut_share_in_allocation_weeks(spark: SparkSession, folder: str, as_of=None)
     ds = _ds(spark, folder)
     return history.cut_share_in_allocation_weeks(ds["historical"], ds["dim_product"], ds["allocation"],
                                                  ds.as_of(as_of))
+
+
+def late_shipment_rate_by_lane_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Late-flag share of shipped lines per lane and GI week over the last eight weeks."""
+    ds = _ds(spark, folder)
+    return history.late_shipment_rate_by_lane_week(ds["historical"], ds.as_of(as_of))

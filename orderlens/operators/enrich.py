@@ -42,19 +42,24 @@ def _expected_label(date_col: str, kind: str):
 def fiscal_label_check(historical: DataFrame) -> DataFrame:
     """Per stored label column: lines with a date, and those whose stored label disagrees.
 
-    All six comparisons are measures of one aggregate over the history.
+    Lines are first counted per distinct (dates, stored labels) combination,
+    a partial-then-final aggregate whose size follows the calendar, not the
+    line count; the expected labels are then formatted once per combination.
     """
+    keys = ["ORDR_MATL_ALLOC_DT", "FST_PLAN_GI_DT"] + [c for c, _, _ in LABEL_COLUMNS]
+    combos = historical.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     measures = []
     for column, date_col, kind in LABEL_COLUMNS:
         has_date = F.col(date_col).isNotNull()
         stored = F.col(column).cast("string")
         mismatch = has_date & (stored.isNull() | (stored != _expected_label(date_col, kind)))
-        measures += [F.count(F.when(has_date, 1)).alias(f"{column}__checked"),
-                     F.count(F.when(mismatch, 1)).alias(f"{column}__mismatched")]
-    agg = historical.agg(*measures)
+        measures += [F.coalesce(F.sum(F.when(has_date, F.col("_n"))), F.lit(0)).alias(f"{column}__checked"),
+                     F.coalesce(F.sum(F.when(mismatch, F.col("_n"))), F.lit(0)).alias(f"{column}__mismatched")]
+    agg = combos.agg(*measures)
     rows = [F.struct(F.lit(column).alias("label_column"),
-                     F.col(f"{column}__checked").alias("checked_lines"),
-                     F.col(f"{column}__mismatched").alias("mismatched_lines")) for column, _, _ in LABEL_COLUMNS]
+                     F.col(f"{column}__checked").cast("bigint").alias("checked_lines"),
+                     F.col(f"{column}__mismatched").cast("bigint").alias("mismatched_lines"))
+            for column, _, _ in LABEL_COLUMNS]
     return agg.select(F.inline(F.array(*rows)))
 
 

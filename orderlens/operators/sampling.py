@@ -18,19 +18,23 @@ from orderlens.functions import bands, codes, draws
 SAMPLE_BUCKETS = 1 << 20
 
 
-def dense_index(df: DataFrame, order_cols, name: str = "_idx") -> DataFrame:
+def dense_index(df: DataFrame, order_cols, name: str = "_idx", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 0..n−1 in ``order_cols`` order, like a distributed zipWithIndex.
 
     The rows are range-partitioned and sorted on the order columns; each
     partition's row count gives its starting offset (one small row per
     partition, broadcast), and the index inside a partition is a row number
     over that partition only. Ties in the order columns are broken by every
-    other column, so equal keys get consecutive indexes.
+    other column, so equal keys get consecutive indexes. The range
+    repartition has an explicit partition count, so adaptive execution never
+    coalesces it and the partition ids seen by the counts and by the rows
+    agree.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     rest = [F.col(c) for c in df.columns if c not in [o for o in order_cols if isinstance(o, str)]]
     full = [c.asc_nulls_first() for c in order] + [c.asc_nulls_first() for c in rest]
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

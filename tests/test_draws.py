@@ -154,3 +154,12 @@ def test_generic_draw_specs(spark):
     assert _within(r[1], 10.0, 2.0, 50_000)
     assert _within(r[2], 0.75, math.sqrt(0.1875), 50_000)
     assert _within(r[3], 6.0, math.sqrt(12.0), 50_000)
+
+
+def test_dense_index_is_a_permutation(spark, sf001):
+    from orderlens.sources.tables import Dataset
+    hist = Dataset(spark, sf001)["historical"]
+    out = sampling.with_row_key(hist)
+    r = out.agg(F.count(F.lit(1)), F.countDistinct("_row_key"), F.min("_row_key"), F.max("_row_key")).first()
+    n = hist.count()
+    assert tuple(r) == (n, n, 0, n - 1)

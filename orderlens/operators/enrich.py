@@ -499,7 +499,7 @@ def dedupe_names(df: DataFrame, name: str = "ship_to_nm", key: str = "ship_to_nu
     simple = keyed.where((F.col("_names") <= 1) | F.col(name).isNull()).drop("_family", "_names")
     # Rank within a name without gathering the name in one task: a global index in
     # (name, key, rest) order minus the name's first index.
-    indexed = sampling.dense_index(simple, [name, key, *rest], "_gidx")
+    indexed = sampling.index_rows(simple, [name, key, *rest], "_gidx")
     firsts = indexed.groupBy(F.col(name).alias("_fname")).agg(F.min("_gidx").alias("_first"))
     ranked = indexed.join(firsts, indexed[name].eqNullSafe(firsts["_fname"]), "left")
     simple_out = (ranked.withColumn("_k", F.col("_gidx") - F.col("_first") + 1)

@@ -45,13 +45,46 @@ def dense_index(df: DataFrame, order_cols, name: str = "_idx", partitions: int |
             .drop("_pid", "_off"))
 
 
+def index_rows(df: DataFrame, order_cols, name: str = "_idx", chunk: int = 1 << 20,
+               partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 0..n−1 in (order columns, other columns) order, splitting groups of copies.
+
+    Identical rows are first counted (a partial-then-final aggregate, so a
+    row repeated a million times is one row with a count). The distinct rows
+    are indexed like ``dense_index`` with their counts as weights, and each
+    is expanded back into its copies in chunks of at most ``chunk`` rows that
+    are spread over tasks before the copies are generated, so no task ever
+    holds a whole group of copies.
+    """
+    cols = list(df.columns)
+    order = list(order_cols) + [c for c in cols if c not in order_cols]
+    full = [F.col(c).asc_nulls_first() for c in order]
+    parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    ranged = distinct.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
+    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_pn"))
+    offsets = totals.select("_pid", F.coalesce(
+        F.sum("_pn").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_off"))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_pid").orderBy(*full)
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = ranged.join(F.broadcast(offsets), "_pid").withColumn("_start", F.col("_off") + before)
+    pieces = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_n") / chunk).cast("int") - 1)))
+              .withColumn("_cs", F.col("_start") + F.col("_c") * chunk)
+              .withColumn("_cl", F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_c") * chunk))
+              .repartition(parts, "_cs"))
+    return (pieces.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_cl") - 1)))
+            .select(*cols, (F.col("_cs") + F.col("_j")).cast("bigint").alias(name)))
+
+
 def with_row_key(df: DataFrame, cols=None, name: str = "_row_key") -> DataFrame:
     """Key each row by its position in a fixed order of ``cols`` (all columns by default).
 
-    Repeated rows get distinct, consecutive positions.
+    Repeated rows get distinct, consecutive positions; a group of copies is
+    expanded in chunks, never in one task (see ``index_rows``).
     """
     cols = list(cols or df.columns)
-    return dense_index(df, cols, name)
+    return index_rows(df, cols, name)
 
 
 def sample_foreign_keys(df: DataFrame, dim: DataFrame, dim_key: str, seed: int, out: str,

@@ -163,3 +163,16 @@ def test_dense_index_is_a_permutation(spark, sf001):
     r = out.agg(F.count(F.lit(1)), F.countDistinct("_row_key"), F.min("_row_key"), F.max("_row_key")).first()
     n = hist.count()
     assert tuple(r) == (n, n, 0, n - 1)
+
+
+def test_index_rows_splits_copies(spark):
+    # made-up rows for the test: one row repeated 5,000 times among distinct ones
+    rows = [("hot", 1.0)] * 5000 + [(f"r{i}", float(i)) for i in range(300)] + [(None, None)] * 3
+    df = spark.createDataFrame(rows, "m string, q double").repartition(5)
+    out = sampling.index_rows(df, ["m"], "pos", chunk=700, partitions=6).collect()
+    assert sorted(r.pos for r in out) == list(range(len(rows)))
+    assert sorted(((r.m, r.q) for r in out), key=repr) == sorted(rows, key=repr)
+    hot = sorted(r.pos for r in out if r.m == "hot")
+    assert hot == list(range(hot[0], hot[0] + 5000))
+    ordered = [r.m for r in sorted(out, key=lambda r: r.pos)]
+    assert ordered[:3] == [None, None, None]

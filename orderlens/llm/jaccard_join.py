@@ -24,14 +24,14 @@ from pyspark.sql import functions as F
 from orderlens.llm.anchors import Prefix, mix
 from orderlens.llm.components import components
 from orderlens.llm.repeats import word_bounds, word_codes
-from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, text_buffers
+from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, stored, text_buffers
 
 #: An n-gram in this many sets goes to the end of the order; at most MOST_COMMON such n-grams are kept.
 COMMON, MOST_COMMON = 20, 1 << 20
 #: Work of scanning one inverted list against that of enumerating one subset.
 LIST_COST = 8
-#: Bits of a parity sketch at most; shorter for smaller sets.
-SKETCH = 1024
+#: Bits of every set's parity sketch, and of the second sketch that only sets of more n-grams have.
+SKETCH, FINE = 1024, 1 << 14
 PAIRS = "a long, b long"
 #: Byte values with A-Z as a-z.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -60,6 +60,13 @@ class Threshold:
         return 100 * shared >= self.percent * (a + b - shared)
 
 
+def _sort_each(values: np.ndarray, sizes: np.ndarray) -> None:
+    """Sort each row's stretch of values in place."""
+    ends = np.cumsum(sizes).tolist()
+    for start, end in zip([0, *ends[:-1]], ends):
+        values[start:end].sort()
+
+
 def sets_of(column: pa.Array, gram: int):
     """Slices of a text column as (first row, sizes, owner row and n-gram hash of each distinct n-gram, sorted)."""
     for row, data, offsets in text_buffers(column):
@@ -71,8 +78,7 @@ def sets_of(column: pa.Array, gram: int):
         owner = np.repeat(np.arange(len(counts)), per_row)
         start = bounds[owner] + np.arange(len(owner)) - np.repeat(np.cumsum(per_row) - per_row, per_row)
         hashes = prefix.spans(start, np.minimum(start + gram, bounds[owner + 1]))
-        order = np.lexsort((hashes, owner))
-        owner, hashes = owner[order], hashes[order]
+        _sort_each(hashes, per_row)
         new = np.ones(len(owner), bool)
         new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
         owner, hashes = owner[new], hashes[new]
@@ -90,22 +96,38 @@ def _rows(names: list[str], *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
 
+def _sketches(sizes: np.ndarray, owner: np.ndarray, hashes: np.ndarray, bits: int) -> list[bytes]:
+    """Bit i of a set's sketch is the parity of its n-grams whose hash ends in i; n-grams that two sets share cancel out."""
+    odd = np.bincount(owner * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=len(sizes) * bits) & 1
+    return [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(sizes), bits), axis=1)]
+
+
+def _bits(sketches: pa.Array | pa.ChunkedArray, bits: int = SKETCH) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint64).reshape(-1, bits // 64)
+
+
 def _profile(gram: int):
-    """Per text (id, n, two digests of its set); and (null id, count, n-gram) for n-grams that a task sees repeatedly."""
+    """Per text (id, n, two digests of its set, sketches); and (null id, count, n-gram) for n-grams that a task sees repeatedly."""
+    names = ["id", "n", "d1", "d2", "sketch", "fine"]
 
     def run(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             seen = []
-            for row, sizes, _, hashes in sets_of(batch.column(1), gram):
+            for row, sizes, owner, hashes in sets_of(batch.column(1), gram):
                 digests = [_sums(mix(hashes ^ np.uint64(salt)), sizes).view(np.int64) for salt in (1, 2)]
-                yield _rows(["id", "n", "d1", "d2"], ids[row : row + len(sizes)], sizes.astype(np.int32), *digests)
+                fine: list[bytes | None] = [None] * len(sizes)
+                for at, end in zip(np.flatnonzero(sizes > SKETCH), np.cumsum(sizes)[sizes > SKETCH]):
+                    own = hashes[end - sizes[at] : end]
+                    fine[at] = _sketches(sizes[at : at + 1], np.zeros(len(own), np.int64), own, FINE)[0]
+                sketches = _sketches(sizes, owner, hashes, SKETCH)
+                yield _rows(names, ids[row : row + len(sizes)], sizes.astype(np.int32), *digests, pa.array(sketches, pa.binary()), pa.array(fine, pa.binary()))
                 seen.append(hashes)
             if seen:
-                hashes, counts = np.unique(np.concatenate(seen), return_counts=True)
-                often = counts > 1
-                none = pa.nulls(int(often.sum()), pa.int64())
-                yield _rows(["id", "n", "d1", "d2"], none, counts[often].astype(np.int32), hashes[often].view(np.int64), none)
+                hashes = np.sort(np.concatenate(seen))
+                hashes, counts = np.unique(hashes[1:][hashes[1:] == hashes[:-1]], return_counts=True)
+                none = pa.nulls(len(hashes), pa.int64())
+                yield _rows(names, none, (counts + 1).astype(np.int32), hashes.view(np.int64), none, *[pa.nulls(len(hashes), pa.binary())] * 2)
 
     return run
 
@@ -126,10 +148,11 @@ def _postings(gram: int, limit: Threshold, common):
                 often = np.zeros(len(hashes), bool)
                 if len(last):
                     often = last[np.minimum(np.searchsorted(last, hashes), len(last) - 1)] == hashes
-                order = np.lexsort((hashes, often, owner))
+                ordered = (hashes >> np.uint64(1)) | (often.astype(np.uint64) << np.uint64(63))  # common ones last
+                _sort_each(ordered, sizes)
                 rank = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
                 keep = (fresh & (sizes > limit.light))[owner] & (rank < limit.prefix(sizes)[owner])
-                key, who = hashes[order][keep], owner[keep]
+                key, who = ordered[keep], owner[keep]
                 yield _rows(["key", "id", "n", "size"], key.view(np.int64), ids[row + who], sizes[who].astype(np.int32), np.zeros(len(who), np.int32))
                 ends = np.cumsum(sizes)
                 for at in np.flatnonzero(fresh & (limit.least(sizes) <= limit.light)):
@@ -184,33 +207,40 @@ def _compare(gram: int, limit: Threshold):
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                left, right = (np.concatenate([np.zeros(0, np.uint64)] + [h for *_, h in found]) for found in ([*sets_of(part.column(c), gram)] for c in (2, 3)))
-                sizes = [np.concatenate([s for _, s, _, _ in sets_of(part.column(c), gram)]) for c in (2, 3)]
-                owner = np.concatenate([np.repeat(np.arange(len(s)), s) for s in sizes])
-                hashes = np.concatenate([left, right])
-                order = np.lexsort((hashes, owner))
-                owner, hashes = owner[order], hashes[order]
-                same = (owner[1:] == owner[:-1]) & (hashes[1:] == hashes[:-1])
-                linked = limit.linked(*sizes, np.bincount(owner[1:][same], minlength=len(sizes[0])))
-                yield part.select(["a", "b"]).filter(pa.array(linked))
+            sides = []
+            for column in (batch.column(2), batch.column(3)):
+                parts = [(sizes, hashes) for _, sizes, _, hashes in sets_of(column, gram)]
+                sides.append([s for sizes, hashes in parts for s in np.split(hashes, np.cumsum(sizes)[:-1])])
+            linked = []
+            for left, right in zip(*sides):
+                both = np.concatenate([left, right])
+                both.sort()
+                linked.append(bool(limit.linked(len(left), len(right), np.count_nonzero(both[1:] == both[:-1]))))
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
     return run
 
 
-def _sketch(gram: int):
-    """(id, n, sketch): bit i is the parity of the n-grams whose hash ends in i; equal n-grams cancel out."""
+def _possible(limit: Threshold, apart, total):
+    """Whether sets with `total` n-grams together can be linked if their sketches differ in `apart` bits.
+
+    Linked sets differ in at most total * (100 - p) / (100 + p) n-grams, and each of them flips one bit.
+    """
+    return apart * (100 + limit.percent) <= total * (100 - limit.percent)
+
+
+def _likely(limit: Threshold):
+    """The pairs (a, b, total, sketch_a, sketch_b, fine_a, fine_b) that the sketches don't rule out."""
 
     def run(batches):
         for batch in batches:
-            ids, sketches, sizes = batch.column(0).to_numpy(zero_copy_only=False), [], []
-            for _, n, owner, hashes in sets_of(batch.column(1), gram):
-                odd = np.bincount(owner * SKETCH + (hashes % np.uint64(SKETCH)).astype(np.int64), minlength=len(n) * SKETCH) & 1
-                sketches += [row.tobytes() for row in np.packbits(odd.astype(bool).reshape(len(n), SKETCH), axis=1)]
-                sizes.append(n)
-            if len(ids):
-                yield _rows(["id", "n", "sketch"], ids, np.concatenate(sizes).astype(np.int32), pa.array(sketches, pa.binary()))
+            if batch.num_rows:
+                apart = np.bitwise_count(_bits(batch.column(3)) ^ _bits(batch.column(4))).sum(axis=1, dtype=np.int64)
+                both = pa.compute.and_(batch.column(5).is_valid(), batch.column(6).is_valid())
+                left, right = (_bits(batch.column(c).filter(both), FINE) for c in (5, 6))
+                at = np.flatnonzero(both.to_numpy(zero_copy_only=False))
+                apart[at] = np.maximum(apart[at], np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64))
+                yield batch.select(["a", "b"]).filter(pa.array(_possible(limit, apart, batch.column(2).to_numpy().astype(np.int64))))
 
     return run
 
@@ -224,7 +254,7 @@ def _cross_pairs(limit: Threshold):
             return
         table = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("n", "ascending")]).combine_chunks()
         key, ids, n, label = (table.column(c).to_numpy() for c in ("key", "id", "n", "component"))
-        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), SKETCH // 64)
+        bits = _bits(table.column("sketch"))
         heads = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
         known: set[tuple[int, int]] = set()
         for lo, hi in zip(heads[:-1], heads[1:]):
@@ -234,8 +264,7 @@ def _cross_pairs(limit: Threshold):
                 end = lo + int(np.searchsorted(n[lo:hi], n[at] * 100 // limit.percent, "right"))
                 others = at + 1 + np.flatnonzero(label[at + 1 : end] != label[at])
                 apart = np.bitwise_count(bits[others] ^ bits[at]).sum(axis=1, dtype=np.int64)
-                # Linked sets differ in at most (a + b) * (100 - p) / (100 + p) n-grams, and each flips one bit.
-                close = others[apart * (100 + limit.percent) <= (n[others].astype(np.int64) + n[at]) * (100 - limit.percent)]
+                close = others[_possible(limit, apart, n[others].astype(np.int64) + n[at])]
                 known.update(zip([int(ids[at])] * len(close), ids[close].tolist()))
         pairs = np.array(sorted(known), np.int64).reshape(-1, 2)
         yield _rows(["a", "b"], pairs[:, 0], pairs[:, 1])
@@ -254,7 +283,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = keyed_texts(docs, id_col, text_col)
     limit, context = Threshold(percent), texts.sparkSession.sparkContext
-    profile = cut_lineage(texts.mapInArrow(_profile(gram), "id long, n int, d1 long, d2 long"))
+    profile = cut_lineage(texts.mapInArrow(_profile(gram), "id long, n int, d1 long, d2 long, sketch binary, fine binary"))
     often = profile.where("d2 is null").groupBy("d1").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
     often = often.orderBy(F.desc("n"), "d1").limit(MOST_COMMON).select("d1").toArrow().column(0).to_numpy().astype(np.int64)
     common = context.broadcast(np.sort(often.view(np.uint64)))
@@ -265,10 +294,15 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     found = cut_lineage(texts.mapInArrow(_postings(gram, limit, common), "key long, id long, n int, size int").repartition("key").mapInArrow(_scan(limit), f"{PAIRS}, kind int"))
     proven, pairs, lists = (found.where(F.col("kind") == kind).drop("kind").distinct() for kind in (1, 0, 2))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).unionByName(lists.select(F.col("b").alias("id"))).distinct()
-    kept = cut_lineage(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
+    sketches = sets.select("id", "n", "sketch", "fine").dropDuplicates(["id"])
+    side = lambda c: sketches.select(*(F.col(x).alias(c if x == "id" else f"{x}_{c}") for x in sketches.columns))
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The linked ones among pairs(a, b): sketches first, then the texts of those they leave."""
+        pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b", "fine_a", "fine_b")
+        pairs = cut_lineage(pairs.mapInArrow(_likely(limit), PAIRS))
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        kept = stored(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
         left, right = (kept.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(gram, limit), PAIRS)
 
@@ -276,8 +310,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     labels = components(links)
     members = lists.select(F.col("a").alias("key"), F.col("b").alias("id")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    sketches = kept.mapInArrow(_sketch(gram), "id long, n int, sketch binary")
-    crossing = members.join(open_lists, "key").join(sketches, "id").select("key", "id", "n", "component", "sketch").repartition("key").mapInArrow(_cross_pairs(limit), PAIRS).distinct()
+    crossing = members.join(open_lists, "key").join(sketches.drop("fine"), "id").select("key", "id", "n", "component", "sketch").repartition("key").mapInArrow(_cross_pairs(limit), PAIRS).distinct()
     more = cut_lineage(verified(crossing.join(pairs, ["a", "b"], "left_anti")))
     if not more.isEmpty():
         labels = components(links.unionByName(more))

@@ -7,8 +7,9 @@ all n-grams, so common ones go last and lists stay short. The boundary between l
 from the number of subsets against the lists to scan.
 
 Within a list no pairs are enumerated at first: each set is compared with its list's pivot. That links
-nearly everything; only sets of one list that still lie in different components are compared again,
-after a parity sketch has ruled out most of them. All comparisons that decide a link use whole sets.
+nearly everything. Where sets of one list still lie in different components, the pairs closest by their
+parity sketches are compared, and further ones until no possible link between two components is left
+unchecked. All comparisons that decide a link use whole sets.
 """
 
 from __future__ import annotations
@@ -245,8 +246,17 @@ def _likely(limit: Threshold):
     return run
 
 
-def _cross_pairs(limit: Threshold):
-    """Pairs of one list in different components that size and sketch don't rule out."""
+def _closest(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows (component, component, bits apart, a, b) the `most` closest per pair of components, and the pairs that had more."""
+    rows = np.unique(rows, axis=0)
+    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)) if len(rows) else np.zeros(0, bool)
+    first = np.flatnonzero(new)
+    rank = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
+    return rows[rank < most], rows[rank == most][:, :2]
+
+
+def _cross_pairs(limit: Threshold, most: int):
+    """The closest possible links between components that meet in a list (kind 0), and the component pairs with more of them (kind 1)."""
 
     def run(batches):
         batches = list(batches)
@@ -256,18 +266,26 @@ def _cross_pairs(limit: Threshold):
         key, ids, n, label = (table.column(c).to_numpy() for c in ("key", "id", "n", "component"))
         bits = _bits(table.column("sketch"))
         heads = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
-        known: set[tuple[int, int]] = set()
+        kept, more = [np.zeros((0, 5), np.int64)], [np.zeros((0, 2), np.int64)]
         for lo, hi in zip(heads[:-1], heads[1:]):
-            if (label[lo:hi] == label[lo]).all():
-                continue
+            found = []
             for at in range(lo, hi - 1):
                 end = lo + int(np.searchsorted(n[lo:hi], n[at] * 100 // limit.percent, "right"))
                 others = at + 1 + np.flatnonzero(label[at + 1 : end] != label[at])
                 apart = np.bitwise_count(bits[others] ^ bits[at]).sum(axis=1, dtype=np.int64)
-                close = others[_possible(limit, apart, n[others].astype(np.int64) + n[at])]
-                known.update(zip([int(ids[at])] * len(close), ids[close].tolist()))
-        pairs = np.array(sorted(known), np.int64).reshape(-1, 2)
-        yield _rows(["a", "b"], pairs[:, 0], pairs[:, 1])
+                close = _possible(limit, apart, n[others].astype(np.int64) + n[at])
+                others, apart = others[close], apart[close]
+                if len(others):
+                    low, high = np.minimum(label[others], label[at]), np.maximum(label[others], label[at])
+                    found.append(np.stack([low, high, apart, np.minimum(ids[others], ids[at]), np.maximum(ids[others], ids[at])], axis=1))
+            if found:
+                best, rest = _closest(np.concatenate(found), most)
+                kept.append(best)
+                more.append(rest)
+        best, rest = _closest(np.concatenate(kept), most)
+        yield _rows(["a", "b", "kind"], best[:, 3], best[:, 4], np.zeros(len(best), np.int32))
+        rest = np.unique(np.concatenate([*more, rest]), axis=0)
+        yield _rows(["a", "b", "kind"], rest[:, 0], rest[:, 1], np.ones(len(rest), np.int32))
 
     return run
 
@@ -307,13 +325,22 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(gram, limit), PAIRS)
 
     links = cut_lineage(proven.unionByName(copies).unionByName(verified(pairs)))
-    labels = components(links)
-    members = lists.select(F.col("a").alias("key"), F.col("b").alias("id")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-    crossing = members.join(open_lists, "key").join(sketches.drop("fine"), "id").select("key", "id", "n", "component", "sketch").repartition("key").mapInArrow(_cross_pairs(limit), PAIRS).distinct()
-    more = cut_lineage(verified(crossing.join(pairs, ["a", "b"], "left_anti")))
-    if not more.isEmpty():
-        labels = components(links.unionByName(more))
+    labels, most = components(links), 4
+    while True:
+        # Lists that still hold several components: their closest pairs first, more if those don't settle it.
+        members = lists.select(F.col("a").alias("key"), F.col("b").alias("id")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
+        meeting = members.join(open_lists, "key").join(sketches.drop("fine"), "id").select("key", "id", "n", "component", "sketch")
+        crossing = cut_lineage(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), f"{PAIRS}, kind int"))
+        more = cut_lineage(verified(crossing.where("kind = 0").select("a", "b").distinct()))
+        if not more.isEmpty():
+            links = cut_lineage(links.unionByName(more))
+            labels = components(links)
+        new = lambda c: labels.select(F.col("id").alias(c), F.col("component").alias(f"new_{c}"))
+        apart = crossing.where("kind = 1").join(new("a"), "a", "left").join(new("b"), "b", "left")
+        if apart.where(F.coalesce("new_a", "a") == F.coalesce("new_b", "b")).count() == apart.count():
+            break
+        most *= 16
     out = sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     return out.select(id_or_null().alias("id"), "n_shingles", id_or_null("component_id").alias("component_id"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.anchors import Prefix, mix
 from orderlens.llm.components import components
 from orderlens.llm.repeats import word_bounds, word_codes
-from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, stored, text_buffers
+from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, only, stored, text_buffers
 
 #: An n-gram in this many sets goes to the end of the order; at most MOST_COMMON such n-grams are kept.
 COMMON, MOST_COMMON = 20, 1 << 20
@@ -246,46 +246,47 @@ def _likely(limit: Threshold):
     return run
 
 
-def _closest(rows: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of rows (component, component, bits apart, a, b) the `most` closest per pair of components, and the pairs that had more."""
+def _closest(rows: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
+    """Of rows (component, component, distance, a, b) the `most` closest per pair of components; whether any had more."""
     rows = np.unique(rows, axis=0)
-    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1)) if len(rows) else np.zeros(0, bool)
+    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[: len(rows)]
     first = np.flatnonzero(new)
     rank = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
-    return rows[rank < most], rows[rank == most][:, :2]
+    return rows[rank < most], bool((rank >= most).any())
 
 
 def _cross_pairs(limit: Threshold, most: int):
-    """The closest possible links between components that meet in a list (kind 0), and the component pairs with more of them (kind 1)."""
+    """The closest possible links (a, b) between components that meet in a list; a row of nulls if there are more."""
 
     def run(batches):
         batches = list(batches)
         if not batches:
             return
         table = pa.Table.from_batches(batches).sort_by([("key", "ascending"), ("n", "ascending")]).combine_chunks()
-        key, ids, n, label = (table.column(c).to_numpy() for c in ("key", "id", "n", "component"))
+        key, ids, n, label = (table.column(c).to_numpy().astype(np.int64) for c in ("key", "id", "n", "component"))
         bits = _bits(table.column("sketch"))
-        heads = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key)).tolist()
-        kept, more = [np.zeros((0, 5), np.int64)], [np.zeros((0, 2), np.int64)]
-        for lo, hi in zip(heads[:-1], heads[1:]):
-            found = []
-            for at in range(lo, hi - 1):
-                end = lo + int(np.searchsorted(n[lo:hi], n[at] * 100 // limit.percent, "right"))
-                others = at + 1 + np.flatnonzero(label[at + 1 : end] != label[at])
-                apart = np.bitwise_count(bits[others] ^ bits[at]).sum(axis=1, dtype=np.int64)
-                close = _possible(limit, apart, n[others].astype(np.int64) + n[at])
-                others, apart = others[close], apart[close]
-                if len(others):
-                    low, high = np.minimum(label[others], label[at]), np.maximum(label[others], label[at])
-                    found.append(np.stack([low, high, apart, np.minimum(ids[others], ids[at]), np.maximum(ids[others], ids[at])], axis=1))
-            if found:
-                best, rest = _closest(np.concatenate(found), most)
-                kept.append(best)
-                more.append(rest)
-        best, rest = _closest(np.concatenate(kept), most)
-        yield _rows(["a", "b", "kind"], best[:, 3], best[:, 4], np.zeros(len(best), np.int32))
-        rest = np.unique(np.concatenate([*more, rest]), axis=0)
-        yield _rows(["a", "b", "kind"], rest[:, 0], rest[:, 1], np.ones(len(rest), np.int32))
+        best, more, held = np.zeros((0, 5), np.int64), False, []
+        left, step = np.arange(len(key)), 0
+        while True:  # every row with the one `step` places on in its list
+            step += 1
+            left = left[left + step < len(key)]
+            left = left[(key[left + step] == key[left]) & (limit.least(n[left + step]) <= n[left])]
+            if len(left):
+                one = left[label[left] != label[left + step]]
+                two = one + step
+                apart = np.bitwise_count(bits[one] ^ bits[two]).sum(axis=1, dtype=np.int64)
+                close = _possible(limit, apart, n[one] + n[two])
+                one, two, apart = one[close], two[close], apart[close]
+                share = apart * 1000 // (n[one] + n[two])
+                held.append(np.stack([np.minimum(label[one], label[two]), np.maximum(label[one], label[two]), share, np.minimum(ids[one], ids[two]), np.maximum(ids[one], ids[two])], axis=1))
+            if held and (not len(left) or sum(map(len, held)) > 1 << 18):
+                best, cut = _closest(np.concatenate([best, *held]), most)
+                more, held = more or cut, []
+            if not len(left):
+                break
+        yield _rows(["a", "b"], best[:, 3], best[:, 4])
+        if more:
+            yield _rows(["a", "b"], pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()))
 
     return run
 
@@ -320,27 +321,25 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b", "fine_a", "fine_b")
         pairs = cut_lineage(pairs.mapInArrow(_likely(limit), PAIRS))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        kept = stored(texts.join(wanted.hint("shuffle_hash"), "id", "left_semi").dropDuplicates(["id"]))
+        kept = stored(only(texts, wanted, "left_semi").dropDuplicates(["id"]))
         left, right = (kept.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(gram, limit), PAIRS)
 
     links = cut_lineage(proven.unionByName(copies).unionByName(verified(pairs)))
-    labels, most = components(links), 4
+    labels, most, checked = components(links), 1, pairs
     while True:
         # Lists that still hold several components: their closest pairs first, more if those don't settle it.
         members = lists.select(F.col("a").alias("key"), F.col("b").alias("id")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
         open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
         meeting = members.join(open_lists, "key").join(sketches.drop("fine"), "id").select("key", "id", "n", "component", "sketch")
-        crossing = cut_lineage(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), f"{PAIRS}, kind int"))
-        more = cut_lineage(verified(crossing.where("kind = 0").select("a", "b").distinct()))
-        if not more.isEmpty():
-            links = cut_lineage(links.unionByName(more))
-            labels = components(links)
-        new = lambda c: labels.select(F.col("id").alias(c), F.col("component").alias(f"new_{c}"))
-        apart = crossing.where("kind = 1").join(new("a"), "a", "left").join(new("b"), "b", "left")
-        if apart.where(F.coalesce("new_a", "a") == F.coalesce("new_b", "b")).count() == apart.count():
+        crossing = cut_lineage(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), PAIRS).distinct())
+        fresh = cut_lineage(crossing.where("a is not null").join(checked, ["a", "b"], "left_anti"))
+        if not fresh.isEmpty():
+            links = cut_lineage(links.unionByName(verified(fresh)))
+            labels, checked = components(links), cut_lineage(checked.unionByName(fresh))
+        if crossing.where("a is null").isEmpty():
             break
-        most *= 16
+        most *= 64
     out = sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     return out.select(id_or_null().alias("id"), "n_shingles", id_or_null("component_id").alias("component_id"))
 
@@ -353,5 +352,5 @@ def near_duplicates_report(spark, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, unchanged."""
     groups = near_duplicate_components(docs)
-    kept = groups.where("id <=> component_id").select(F.col("id").alias("kept_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    copies = cut_lineage(groups.where("not id <=> component_id").select(F.col("id").alias("doc_id")))
+    return only(docs, copies, "left_anti")

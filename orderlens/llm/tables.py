@@ -45,6 +45,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def only(rows: DataFrame, ids: DataFrame, how: str, most: int = 1 << 20) -> DataFrame:
+    """Semi or anti join of wide rows with a table of one id column.
+
+    Up to `most` ids (8 bytes each) are broadcast, so the rows stay where they are; more are joined by shuffle.
+    """
+    return rows.join(F.broadcast(ids) if ids.count() <= most else ids.hint("shuffle_hash"), ids.columns, how)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """df written as Parquet to a new folder beside the checkpoints and read back; smaller than a checkpoint for texts."""
     path = f"{shared_folder(df.sparkSession)}/table-{uuid4().hex}"

@@ -22,7 +22,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _TWO_52 = float(2 ** 52)
-GAMMA_ATTEMPTS = 6
+GAMMA_ATTEMPTS = 20
 
 
 def row_key(*cols) -> Column:
@@ -75,17 +75,22 @@ def exponential(seed: int, name: str, key: Column, scale: float = 1.0) -> Column
 
 
 def gamma(seed: int, name: str, key: Column, shape: float, scale: float = 1.0) -> Column:
-    """Gamma(shape, scale) by Marsaglia and Tsang (2000).
+    """Gamma(shape, scale).
 
-    Each attempt uses its own keyed normal and uniform; the first accepted
-    attempt wins. Each attempt is accepted with probability above 0.95 for
-    the shapes used here, so with ``GAMMA_ATTEMPTS`` attempts fewer than one
-    row in 10^7 falls back to the last proposal.
+    Whole and half-whole shapes up to 20 are sums of exponentials, plus half a squared
+    normal for the half. Others follow Marsaglia and Tsang (2000): each attempt uses
+    its own keyed normal and uniform and is accepted with probability above 0.95, so
+    all ``GAMMA_ATTEMPTS`` fail with a chance below 10^-26.
     """
     if shape <= 0:
         raise ValueError("shape must be positive")
     if shape == 1.0:
         return exponential(seed, name, key, scale)
+    if shape <= 20 and float(2 * shape).is_integer():
+        parts = [exponential(seed, f"{name}#e{i}", key) for i in range(int(shape))]
+        if shape % 1:
+            parts.append(F.lit(0.5) * F.pow(normal(seed, f"{name}#half", key), F.lit(2.0)))
+        return sum(parts[1:], parts[0]) * F.lit(float(scale))
     boost = None
     k = shape
     if shape < 1.0:

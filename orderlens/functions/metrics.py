@@ -33,6 +33,18 @@ def money_sum(col) -> Column:
     return F.sum(_c(col).cast(MONEY))
 
 
+def money_pct(num, den) -> Column:
+    """Percentage of two exact money sums with 1 decimal, rounded once, halves away from zero.
+
+    Decimal division would round to 6 decimals first; whole-number division of
+    twice the thousandfold does not. Null on a zero or null denominator.
+    """
+    top, bottom = F.abs(_c(num)), F.abs(_c(den))
+    sign = F.signum(_c(num)) * F.signum(_c(den))
+    tenths = F.call_function("div", top * F.lit(2000) + bottom, F.nullif(bottom * F.lit(2), F.lit(0)))
+    return (sign * tenths / F.lit(10)).cast("double")
+
+
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true; null counts as false and no rows gives 0."""
     return F.count(F.when(cond, F.lit(1)))

@@ -38,52 +38,3 @@ def distinct_per_group(df: DataFrame, keys, col: str, out: str = "distinct_value
         part = F.col(k).eqNullSafe(F.col(f"_group_{i}"))
         cond = part if cond is None else cond & part
     return df.join(counts, cond, "left").drop(*[f"_group_{i}" for i in range(len(keys))])
-
-
-def running_sum(df: DataFrame, value: str, order: str, partition=(), out: str = "running_sum") -> DataFrame:
-    """Cumulative sum of ``value`` in ``order`` within each partition group."""
-    w = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.sum(value).over(w))
-
-
-def densify(entities: DataFrame, **axes) -> DataFrame:
-    """Every entity row repeated for each combination of the literal axis values.
-
-    Axes are bounded lists (days, periods, DCs, weeks); each is exploded on
-    the entity rows, so the grid is generated in place without a join.
-    """
-    out = entities
-    for name, values in axes.items():
-        out = out.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
-    return out
-
-
-def delivery_measures(lines: DataFrame, cancelled: str = "_cancelled", rejected: str = "_rejected",
-                      cut_fraction: str = "_cut_fraction", price: str = "_price") -> DataFrame:
-    """Delivered, cut and value columns of order lines from their outcome.
-
-    Cancelled beats rejected beats cut: cancelled and rejected lines deliver 0;
-    a cut line delivers ordered × (1 − cut fraction) rounded half to even;
-    cut = ordered − delivered; values are quantity × price, 2 decimals.
-    """
-    ordered = F.col("ORDR_QTY")
-    lost = F.bround(ordered * F.coalesce(F.col(cut_fraction), F.lit(0.0)), 0)
-    delivered = (F.when(F.coalesce(F.col(cancelled), F.lit(False)) | F.coalesce(F.col(rejected), F.lit(False)),
-                        F.lit(0.0))
-                 .otherwise(ordered - lost))
-    return (lines.withColumn("DELV_QTY", delivered)
-            .withColumn("CUT_QTY", ordered - F.col("DELV_QTY"))
-            .withColumn("ORDR_VAL", F.bround(ordered * F.col(price), 2))
-            .withColumn("DELV_VAL", F.bround(F.col("DELV_QTY") * F.col(price), 2)))
-
-
-def late_flag(actual: str = "FST_ACTL_SHIP_DT", planned: str = "FST_PLAN_GI_DT") -> Column:
-    """'YES' when shipped after the planned goods-issue date; unshipped lines are 'NO'."""
-    return F.when(F.col(actual) > F.col(planned), F.lit("YES")).otherwise(F.lit("NO"))
-
-
-def to_cases_column(eaches, pack, digits: int = 4) -> Column:
-    """Eaches ÷ case pack rounded half to even; null for a null or zero pack."""
-    e = F.col(eaches) if isinstance(eaches, str) else eaches
-    p = F.col(pack) if isinstance(pack, str) else pack
-    return F.bround(F.try_divide(e, p), digits)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import bands, codes, draws
+from orderlens.session import stored
 
 SAMPLE_BUCKETS = 1 << 20
 
@@ -25,16 +26,15 @@ def dense_index(df: DataFrame, order_cols, name: str = "_idx", partitions: int |
     partition's row count gives its starting offset (one small row per
     partition, broadcast), and the index inside a partition is a row number
     over that partition only. Ties in the order columns are broken by every
-    other column, so equal keys get consecutive indexes. The range
-    repartition has an explicit partition count, so adaptive execution never
-    coalesces it and the partition ids seen by the counts and by the rows
-    agree.
+    other column, so equal keys get consecutive indexes. The partitioned rows are
+    stored once: range bounds are sampled anew on each run, so counts and rows
+    may only come from the same one.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     rest = [F.col(c) for c in df.columns if c not in [o for o in order_cols if isinstance(o, str)]]
     full = [c.asc_nulls_first() for c in order] + [c.asc_nulls_first() for c in rest]
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(df.repartitionByRange(parts, *order).withColumn("_pid", F.spark_partition_id()))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(
         F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -61,7 +61,8 @@ def index_rows(df: DataFrame, order_cols, name: str = "_idx", chunk: int = 1 <<
     full = [F.col(c).asc_nulls_first() for c in order]
     parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = distinct.repartitionByRange(parts, *[F.col(c) for c in order]).withColumn("_pid", F.spark_partition_id())
+    ranged = stored(distinct.repartitionByRange(parts, *[F.col(c) for c in order])
+                    .withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_pn"))
     offsets = totals.select("_pid", F.coalesce(
         F.sum("_pn").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -77,14 +78,17 @@ def index_rows(df: DataFrame, order_cols, name: str = "_idx", chunk: int = 1 <<
             .select(*cols, (F.col("_cs") + F.col("_j")).cast("bigint").alias(name)))
 
 
-def with_row_key(df: DataFrame, cols=None, name: str = "_row_key") -> DataFrame:
-    """Key each row by its position in a fixed order of ``cols`` (all columns by default).
+def with_row_key(df: DataFrame, name: str = "_row_key", chunk: int = 1 << 20) -> DataFrame:
+    """Key each row by its values and its number among equal rows, so repeated rows get distinct keys.
 
-    Repeated rows get distinct, consecutive positions; a group of copies is
-    expanded in chunks, never in one task (see ``index_rows``).
+    Equal rows are counted first and expanded again in chunks of at most
+    ``chunk``, so a group of copies never meets in one task.
     """
-    cols = list(cols or df.columns)
-    return index_rows(df, cols, name)
+    cols = list(df.columns)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    pieces = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_n") - 1, F.lit(chunk).cast("bigint"))))
+    copies = pieces.withColumn("_copy", F.explode(F.sequence("_from", F.least("_n", F.col("_from") + chunk) - 1)))
+    return copies.select(*cols, F.xxhash64(*cols, "_copy").alias(name))
 
 
 def sample_foreign_keys(df: DataFrame, dim: DataFrame, dim_key: str, seed: int, out: str,
@@ -134,7 +138,10 @@ def _boundaries(df: DataFrame, seed: int, k, fraction, by, scope, buckets: int,
 
 def _attach_edges(ranked: DataFrame, edges: DataFrame, by) -> DataFrame:
     if by:
-        return ranked.join(edges, list(by), "left")
+        # Null is a group like any other, so the keys are compared null-safely.
+        renamed = edges.withColumnsRenamed({c: f"_by_{i}" for i, c in enumerate(by)})
+        same = [ranked[c].eqNullSafe(renamed[f"_by_{i}"]) for i, c in enumerate(by)]
+        return ranked.join(renamed, same, "left").drop(*[f"_by_{i}" for i in range(len(by))])
     edge = edges.select(F.max(F.struct("_edge", "_rest")).alias("_e")).scalar()
     return (ranked.withColumn("_e", edge).withColumn("_edge", F.col("_e._edge"))
             .withColumn("_rest", F.col("_e._rest")).drop("_e"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions import periods
 from orderlens.operators.enrich import allocation_weeks
-from orderlens.functions.metrics import (asc, count_if, desc, money_sum, on_time_pct, pct, ratio_pct,
+from orderlens.functions.metrics import (asc, count_if, desc, money_pct, money_sum, on_time_pct, pct, ratio_pct,
                                          standard_lines)
 
 
@@ -90,7 +90,7 @@ def historical_dollar_fill_rate_by_banner_last_quarter(historical: DataFrame, as
     start = periods.trailing_months_start(_as_of(as_of), months)
     return (historical.where(periods.in_range("FST_PLAN_GI_DT", start) & standard_lines())
             .groupBy("KEY_CUST_NM")
-            .agg(pct(money_sum("DELV_VAL"), money_sum("ORDR_VAL")).alias("dollar_fill_rate_pct"))
+            .agg(money_pct(money_sum("DELV_VAL"), money_sum("ORDR_VAL")).alias("dollar_fill_rate_pct"))
             .orderBy(*asc("dollar_fill_rate_pct", "KEY_CUST_NM")))
 
 
@@ -461,15 +461,16 @@ ORDER BY PLNT_CD NULLS LAST, month NULLS LAST
 """
 
 
-def late_shipment_rate_by_lane_week(historical: DataFrame, as_of=None, weeks: int = 8, min_lines: int = 5) -> DataFrame:
+def late_shipment_rate_by_lane_week(historical: DataFrame, as_of=None, weeks: int = 8, min_lines: int = 1) -> DataFrame:
     """Share of shipped lines flagged late (stored flag 'YES') per lane and GI week, over the
-    ``weeks`` weeks before as_of's week (open-ended, so later weeks count too).
+    ``weeks`` whole weeks before as_of's week.
 
     Lanes are (CUST_SEG_CD, PLNT_CD); groups with fewer than ``min_lines`` shipped
     lines are dropped; worst first.
     """
-    start = periods.monday_on_or_before(_as_of(as_of)) - dt.timedelta(days=7 * weeks)
-    shipped = historical.where(periods.in_range("FST_PLAN_GI_DT", start) & F.col("FST_ACTL_SHIP_DT").isNotNull())
+    end = periods.monday_on_or_before(_as_of(as_of))
+    start = end - dt.timedelta(days=7 * weeks)
+    shipped = historical.where(periods.in_range("FST_PLAN_GI_DT", start, end) & F.col("FST_ACTL_SHIP_DT").isNotNull())
     return (shipped.groupBy("CUST_SEG_CD", "PLNT_CD", periods.week_start("FST_PLAN_GI_DT").alias("week"))
             .agg(F.count(F.lit(1)).alias("shipped_lines"),
                  count_if(F.col("LATE_FL_MAD_IND") == "YES").alias("late_lines"))
@@ -486,7 +487,34 @@ SELECT CUST_SEG_CD, PLNT_CD, CAST(date_trunc('week', FST_PLAN_GI_DT) AS DATE) AS
 FROM historical, p
 WHERE FST_ACTL_SHIP_DT IS NOT NULL
   AND FST_PLAN_GI_DT >= CAST(date_trunc('week', p.as_of) - INTERVAL 56 DAY AS DATE)
+  AND FST_PLAN_GI_DT < CAST(date_trunc('week', p.as_of) AS DATE)
 GROUP BY 1, 2, 3
-HAVING count(*) >= 5
 ORDER BY late_pct DESC NULLS LAST, CUST_SEG_CD NULLS LAST, PLNT_CD NULLS LAST, week NULLS LAST
 """
+
+
+def delivery_measures_check(historical: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Per measure, history lines checked and those whose stored value disagrees with the line's outcome.
+
+    Cancelled and rejected lines deliver nothing, cut lines something up to the ordered
+    quantity, others all of it; values are quantity times list price, for known materials.
+    """
+    prices = dim_product.groupBy("material").agg(F.min("list_price").alias("_price"))
+    lines = historical.join(prices, historical.MATERIAL == prices.material, "left")
+    ordered, delivered = F.col("ORDR_QTY"), F.col("DELV_QTY")
+    off = lambda a, b, by: F.coalesce(F.abs(a - b) >= by, F.lit(True))
+    lost = (F.col("CANCELLED_FL").eqNullSafe("YES")) | F.col("RJCTN_RSN_PRIM_CD").isNotNull()
+    cut = F.coalesce((delivered < -1e-6) | (delivered > ordered + 1e-6), F.lit(True))
+    late = F.when(F.col("FST_ACTL_SHIP_DT") > F.col("FST_PLAN_GI_DT"), "YES").otherwise("NO")
+    priced = F.col("_price").isNotNull()
+    wrong = {
+        "DELV_QTY": F.when(lost, off(delivered, F.lit(0.0), 1e-6)).when(F.col("CUT_RSN_PRIM_CD").isNotNull(), cut)
+        .otherwise(off(delivered, ordered, 1e-6)),
+        "CUT_QTY": off(F.col("CUT_QTY"), ordered - delivered, 1e-6),
+        "ORDR_VAL": priced & off(F.col("ORDR_VAL"), ordered * F.col("_price"), 0.01),
+        "DELV_VAL": priced & off(F.col("DELV_VAL"), delivered * F.col("_price"), 0.01),
+        "LATE_FL_MAD_IND": ~F.col("LATE_FL_MAD_IND").eqNullSafe(late),
+    }
+    rows = lines.agg(*[F.struct(F.lit(name).alias("measure"), count_if(priced if "VAL" in name else F.lit(True)).alias("checked_lines"),
+                                count_if(bad).alias("mismatched_lines")).alias(name) for name, bad in wrong.items()])
+    return rows.select(F.inline(F.array(*wrong)))

@@ -19,7 +19,7 @@ from orderlens.operators import profile
 from orderlens.plans import answers, history, open_orders, snapshots
 from orderlens.sources import catalog, sinks
 from orderlens.sources import tables as tables_io
-from orderlens.session import checkpoint_dir
+from orderlens.session import stored
 from orderlens.sources.tables import Dataset
 
 
@@ -214,12 +214,10 @@ def check_uniform_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Every rule in one job; with ``output`` the report is also written there as a table."""
-    report = quality.quality_report(_ds(spark, folder))
-    if output is not None:
-        report.write.mode("overwrite").parquet(output)
-        report = spark.read.parquet(output)
-    return report
+    """Every rule in one job; the report is written as a table to ``output`` or a new folder and read back."""
+    target = output or sinks.default_output(spark, "quality")
+    quality.quality_report(_ds(spark, folder)).coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # ------------------------------------------------- calendars and enrichment
@@ -403,36 +401,25 @@ def inject_and_verify(spark: SparkSession, folder: str, output: str | None = Non
                       seed: int = DEFAULT_SEED) -> DataFrame:
     """Plant all five incidents in copies of the tables, then confirm each is detectable.
 
-    With ``output`` (or, failing that, the session's shared checkpoint folder)
-    the injected tables are written there as new tables next to a ``keys``
-    table, and the checks read them back; the input folder is never touched.
+    The injected tables are written as new tables to ``output`` or a new folder,
+    next to a ``keys`` table, and the checks read them back; the input folder is
+    never touched.
     """
     ds = _ds(spark, folder)
     names = ["historical", "shipments", "vulnerability", "allocation", "dim_product", "dim_location"]
-    tables = {n: ds[n] for n in names}
-    shared = checkpoint_dir(spark)
-    stage = (lambda df: df.checkpoint(eager=True)) if shared else None
-    changed, keys = inject.inject_all(tables, ds.as_of(as_of), seed, stage)
-    target = output
-    if target is None and shared:
-        target = f"{shared.rstrip('/')}/orderlens-injected/seed={seed}"
-    if target is not None:
-        for n in ("historical", "shipments", "vulnerability", "allocation"):
-            changed[n].write.mode("overwrite").parquet(f"{target}/{n}")
-            changed[n] = spark.read.parquet(f"{target}/{n}")
-        key_rows = [(scenario, k, str(v)) for scenario, kv in keys.items() for k, v in kv.items()]
-        spark.createDataFrame(key_rows, "scenario string, key string, value string") \
-            .write.mode("overwrite").parquet(f"{target}/keys")
+    changed, keys = inject.inject_all({n: ds[n] for n in names}, ds.as_of(as_of), seed, stored)
+    target = output or sinks.default_output(spark, "injected")
+    for n in ("historical", "shipments", "vulnerability", "allocation"):
+        changed[n].write.mode("overwrite").parquet(f"{target}/{n}")
+        changed[n] = spark.read.parquet(f"{target}/{n}")
+    key_rows = [(scenario, k, str(v)) for scenario, kv in keys.items() for k, v in kv.items()]
+    spark.createDataFrame(key_rows, "scenario string, key string, value string") \
+        .write.mode("overwrite").parquet(f"{target}/keys")
     return verify.verify_all(changed, keys)
 
 
 # --------------------------------------------------------------- synthesis
 
-def _scale(ds: Dataset, per_material: int) -> int:
-    """A fact size that grows with the product dimension."""
-    return per_material * ds["dim_product"].count()
-
-
 def synth_atp(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED) -> DataFrame:
     ds = _ds(spark, folder)
     return synth.synth_atp(ds["dim_product"], ds["dim_location"], ds["vulnerability"], ds.as_of(as_of), seed)
@@ -452,52 +439,6 @@ def synth_allocation(spark: SparkSession, folder: str, as_of=None, seed: int = D
                       "ALLOCATED_QTY", "ORDERED_QTY", "REMAINING_QTY", "PCT_CONSUMED")
 
 
-def synth_open_orders(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED,
-                      lines_per_material: int = 70) -> DataFrame:
-    """Open-order lines, about 70 per product by default, in the full snapshot schema."""
-    ds = _ds(spark, folder)
-    return synth.synth_open_orders(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"],
-                                   ds["vulnerability"], _scale(ds, lines_per_material), ds.as_of(as_of), seed)
-
-
-def synth_history(spark: SparkSession, folder: str, as_of=None, seed: int = DEFAULT_SEED,
-                  lines_per_material: int = 630) -> DataFrame:
-    """Past order lines, about 630 per product by default, in the full history schema."""
-    ds = _ds(spark, folder)
-    series = enrich.weekly_series(ds["vulnerability"]).withColumnRenamed("risk", "risk_index")
-    return synth.synth_history(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"], series,
-                               ds["allocation"], _scale(ds, lines_per_material), ds.as_of(as_of), seed)
-
-
-def synthesize_dataset(spark: SparkSession, folder: str, output: str | None = None, as_of=None,
-                       seed: int = DEFAULT_SEED, open_per_material: int = 70,
-                       history_per_material: int = 630) -> DataFrame:
-    """A full synthetic dataset from the folder's three dimensions; one row per table with its size.
-
-    With ``output`` every table is written there as Parquet (overwritten) and
-    the sizes are read back from the written tables.
-    """
-    ds = _ds(spark, folder)
-    n = ds["dim_product"].count()
-    tables = synth.synthesize_dataset(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"],
-                                      ds.as_of(as_of), seed, open_per_material * n, history_per_material * n)
-    if output is not None:
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{output.rstrip('/')}/{name}.parquet")
-        tables = {name: spark.read.parquet(f"{output.rstrip('/')}/{name}.parquet") for name in tables}
-    return _table_sizes(tables)
-
-
-def _table_sizes(tables: dict) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(name).alias("table_name"), "row_count", F.lit(len(df.columns)).cast("int").alias("column_count"))
-        for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 # ------------------------------------------------- loading, export, publish
 
 def load_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -524,8 +465,10 @@ def publish_tables(spark: SparkSession, folder: str, namespace: str = "orderlens
                    partition_by=None) -> DataFrame:
     """Validate the dataset, then publish every table with descriptions into ``namespace``.
 
-    Raises ``QualityGateError`` and writes nothing when any quality rule fails.
+    Parquet copies go to ``parquet_copy`` or a new folder. Raises ``QualityGateError``
+    and writes nothing when any quality rule fails.
     """
+    parquet_copy = parquet_copy or sinks.default_output(spark, "published")
     tables = tables_io.read_tables(spark, folder)
     return catalog.publish_checked(spark, tables, namespace, partition_by=partition_by, parquet_copy=parquet_copy)
 
@@ -553,6 +496,18 @@ def cut_share_in_allocation_weeks(spark: SparkSession, folder: str, as_of=None)
                                                  ds.as_of(as_of))
 
 
+def open_book_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Open lines and their value by days since creation and block state per DC."""
+    ds = _ds(spark, folder)
+    return open_orders.open_book_aging(ds["shipments"], ds.as_of(as_of))
+
+
+def delivery_measures_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the order history whose stored quantities, values or late flag disagree with their outcome."""
+    ds = _ds(spark, folder)
+    return history.delivery_measures_check(ds["historical"], ds["dim_product"])
+
+
 def late_shipment_rate_by_lane_week(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Late-flag share of shipped lines per lane and GI week over the last eight weeks."""
     ds = _ds(spark, folder)

@@ -33,6 +33,9 @@ CSV_READ_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+#: Stock tables that a dataset may lack.
+OPTIONAL_TABLES = {"atp_snapshot", "inbound_schedule"}
+
 _DC_COLUMN = re.compile(r"^(?P<dc>[A-Za-z0-9]+)_ATP_EA$")
 
 
@@ -44,9 +47,7 @@ def _hadoop_path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the session's file system (local or remote)."""
-    if "://" not in path:
-        return os.path.exists(path)
+    """Whether ``path`` exists, asked of the file system that Spark reads it from."""
     return _hadoop_path_exists(spark, path)
 
 
@@ -140,8 +141,7 @@ class Dataset(Mapping):
             return default
 
     def as_of(self, value=None) -> dt.date:
-        """The as-of date of the snapshot: ``value`` if given, else the stock snapshot
-        date, else the latest allocation day, else today."""
+        """The as-of date of the snapshot: ``value`` if given, else the stock snapshot date."""
         if value is not None:
             return to_date(value)
         return snapshot_date(self)
@@ -161,19 +161,19 @@ def snapshot_date(tables: Mapping[str, DataFrame]) -> dt.date:
     One aggregate over a small table (parquet footers answer it); the value
     becomes a literal so that later date filters push down to the scans.
     """
-    for table, column in (("atp_snapshot", "as_of_date"), ("allocation", "CALENDAR_DT")):
-        df = tables.get(table) if hasattr(tables, "get") else None
-        if df is None:
-            continue
-        value = df.agg(F.max(column)).first()[0]
-        if value is not None:
-            return value
-    return dt.date.today()
+    stock = tables.get("atp_snapshot")
+    value = stock.agg(F.max("as_of_date")).first()[0] if stock is not None else None
+    if value is None:
+        raise ValueError("no atp_snapshot date to take the as-of date from; give as_of")
+    return value
 
 
 def read_tables(spark: SparkSession, folder: str, names=schemas.TABLE_NAMES) -> dict[str, DataFrame]:
-    """Every table of ``folder`` that is present, by name, with declared schemas."""
+    """Every table of ``folder`` by name, with declared schemas; only the stock tables may be absent."""
     ds = Dataset(spark, folder, names)
+    absent = sorted(set(names) - set(ds.present()) - OPTIONAL_TABLES)
+    if absent:
+        raise FileNotFoundError(f"{folder} lacks the tables {absent}")
     return {name: ds[name] for name in ds.present()}
 
 

@@ -67,8 +67,10 @@ def test_publish_refuses_dirty_data(spark, sf0001):
 
 def test_publish_clean_data_with_comments(spark, sf0001):
     ds = tables_io.Dataset(spark, sf0001)
-    clean = synth.synthesize_dataset(spark, ds["dim_product"], ds["dim_customer"], ds["dim_location"],
-                                     dt.date(2026, 3, 18), 2, open_lines=300, history_lines=1500, weeks=8)
+    clean = {name: ds[name] for name in ds.present()}
+    clean["historical"] = ds["historical"].join(ds["dim_product"].select(F.col("material").alias("known")), F.col("MATERIAL") == F.col("known"), "left_semi")
+    clean["shipments"] = ds["shipments"].where("Confirmed_Qty <= Order_Quantity")
+    clean["inbound_schedule"] = ds["inbound_schedule"].where("inbound_qty_cases >= 0")
     folder = _scratch()
     sinks.write_parquet(clean, folder)
     tables = tables_io.read_tables(spark, folder)

@@ -156,13 +156,26 @@ def test_generic_draw_specs(spark):
     assert _within(r[3], 6.0, math.sqrt(12.0), 50_000)
 
 
-def test_dense_index_is_a_permutation(spark, sf001):
+def test_row_keys_tell_repeated_rows_apart(spark, sf001):
     from orderlens.sources.tables import Dataset
     hist = Dataset(spark, sf001)["historical"]
-    out = sampling.with_row_key(hist)
-    r = out.agg(F.count(F.lit(1)), F.countDistinct("_row_key"), F.min("_row_key"), F.max("_row_key")).first()
-    n = hist.count()
-    assert tuple(r) == (n, n, 0, n - 1)
+    r = sampling.with_row_key(hist, chunk=2).agg(F.count(F.lit(1)), F.countDistinct("_row_key")).first()
+    assert tuple(r) == (hist.count(), hist.count())
+
+
+def test_dense_index_is_a_permutation_without_exchange_reuse(spark):
+    keys = spark.range(600_000).select((F.col("id") * 7919 % 599_999).alias("k")).dropDuplicates()
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        r = sampling.dense_index(keys, ["k"], "i").agg(F.count(F.lit(1)), F.countDistinct("i"), F.min("i"), F.max("i")).first()
+        assert tuple(r) == (599_999, 599_999, 0, 599_998)
+    spark.conf.set("spark.sql.exchange.reuse", "true")
+
+
+def test_sample_keeps_the_null_group(spark):
+    df = spark.range(1000).select("id", F.when(F.col("id") % 2 == 0, "a").alias("g"))
+    assert {r.g: r["count"] for r in sampling.sample_exact(df, 1, k=5, by=["g"]).groupBy("g").count().collect()} == {"a": 5, None: 5}
+    assert sampling.flag_exact(df, 1, k=5, by=["g"]).where("_picked").count() == 10
 
 
 def test_index_rows_splits_copies(spark):

@@ -29,26 +29,3 @@ def test_distinct_per_group_counts_null(spark):
     df = spark.createDataFrame([("a", None), ("a", "On"), ("b", None), ("b", None), (None, "x")], "k string, s string")
     got = sorted((r.k or "", r.distinct_values) for r in frames.distinct_per_group(df, ["k"], "s").collect())
     assert got == [("", 1), ("a", 2), ("a", 2), ("b", 1), ("b", 1)]
-
-
-def test_running_sum_and_densify(spark):
-    df = spark.createDataFrame([("g", 1, 5), ("g", 2, 7), ("h", 1, 1)], "g string, t int, v int")
-    got = {(r.g, r.t): r.running_sum for r in frames.running_sum(df, "v", "t", ["g"]).collect()}
-    assert got == {("g", 1): 5, ("g", 2): 12, ("h", 1): 1}
-    grid = frames.densify(spark.createDataFrame([("m1",), ("m2",)], "m string"), dc=["A", "B"], period=["AM", "PM"])
-    assert grid.count() == 8 and grid.distinct().count() == 8
-
-
-def test_delivery_measures_precedence(spark):
-    rows = [(100.0, True, True, 0.5, 2.0), (100.0, False, True, 0.5, 2.0), (100.0, False, False, 0.25, 2.0),
-            (100.0, False, False, None, 2.0)]
-    df = spark.createDataFrame(rows, "ORDR_QTY double, _cancelled boolean, _rejected boolean, _cut_fraction double, "
-                                     "_price double")
-    got = [(r.DELV_QTY, r.CUT_QTY, r.DELV_VAL) for r in frames.delivery_measures(df).collect()]
-    assert got == [(0.0, 100.0, 0.0), (0.0, 100.0, 0.0), (75.0, 25.0, 150.0), (100.0, 0.0, 200.0)]
-
-
-def test_late_flag(spark):
-    df = spark.createDataFrame([(dt.date(2026, 1, 3), dt.date(2026, 1, 2)), (dt.date(2026, 1, 2), dt.date(2026, 1, 2)),
-                                (None, dt.date(2026, 1, 2))], "FST_ACTL_SHIP_DT date, FST_PLAN_GI_DT date")
-    assert [r[0] for r in df.select(frames.late_flag()).collect()] == ["YES", "NO", "NO"]

@@ -10,7 +10,6 @@ schema, never inferred, so ``000030`` keeps its zeros.
 from __future__ import annotations
 
 import datetime as dt
-import os
 import re
 from collections.abc import Mapping
 

@@ -14,7 +14,6 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.llm.tables import id_or_null, keyed_texts
 from orderlens.llm.word_bpe import slices

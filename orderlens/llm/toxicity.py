@@ -68,9 +68,20 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
-def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    raw = [t.encode() for t in texts]
-    return np.frombuffer(b"".join(raw), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in raw], dtype=np.int64)])
+def sample_features(texts: list[str], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(text number, feature) of each text's distinct features, or only of the sorted known ones; 100 texts at a time."""
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    for first in range(0, len(texts), 100):
+        raw = [t.encode() for t in texts[first : first + 100]]
+        offsets = np.concatenate([[0], np.cumsum([len(t) for t in raw], dtype=np.int64)])
+        rows, found = text_features(np.frombuffer(b"".join(raw), np.uint8), offsets)
+        if known is not None:
+            own = known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
+            rows, found = rows[own], found[own]
+        rows, found = distinct_pairs(rows, found)
+        parts.append((rows + first, found))
+    rows, found = zip(*parts)
+    return np.concatenate(rows), np.concatenate(found)
 
 
 def fit_positive_unlabelled(
@@ -82,18 +93,15 @@ def fit_positive_unlabelled(
     rate of the unlabelled ones. Full-batch Adam; when the corrected negative risk falls below zero, its
     gradient is reversed, which undoes overfitting to the positives.
     """
-    sides = []
-    for texts in (positive, unlabelled):
-        sides.append((len(texts), *distinct_pairs(*text_features(*_joined(texts)))))
-    (n_pos, _, f_pos), (n_unl, _, f_unl) = sides
-    features, counts = np.unique(f_pos, return_counts=True)
-    others = np.searchsorted(np.sort(f_unl), [features, features + np.uint64(1)]) if len(features) else np.zeros((2, 0), int)
-    lift = counts / max(n_pos, 1) > 3 * (others[1] - others[0] + 1) / max(n_unl, 1)
-    features = features[lift & (counts >= least)]
-    model = Classifier(features, np.zeros(len(features)), 0.0)
+    n_pos, n_unl = len(positive), len(unlabelled)
+    features, counts = np.unique(sample_features(positive)[1], return_counts=True)
+    features, counts = features[counts >= least], counts[counts >= least]
+    found = sample_features(unlabelled, features)
+    others = np.bincount(np.searchsorted(features, found[1]), minlength=len(features))
+    features = features[counts / max(n_pos, 1) > 3 * (others + 1) / max(n_unl, 1)]
     if not len(features):
-        return Classifier(features, model.weights, float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -1.0)
-    hits = [model.hits(*_joined(texts)) for texts in (positive, unlabelled)]
+        return Classifier(features, np.zeros(0), float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -1.0)
+    hits = [(rows, np.searchsorted(features, f)) for rows, f in (sample_features(texts, features) for texts in (positive, unlabelled))]
     values, first, second = np.zeros(len(features) + 1), np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     values[-1] = -1.0
 
@@ -118,7 +126,7 @@ def fit_positive_unlabelled(
     return Classifier(features, values[:-1].copy(), float(values[-1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = 4000, longest: int = 20_000) -> Classifier:
+def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = 2500, longest: int = 10_000) -> Classifier:
     """Fit the classifier on at most `most` toxic and twice as many arbitrary texts, up to `longest` characters each.
 
     The rows with the smallest hashed ids are taken, so the choice is the same on every run. Labels other

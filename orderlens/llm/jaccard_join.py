@@ -166,7 +166,11 @@ def _postings(gram: int, limit: Threshold, common):
 
 
 def _scan(limit: Threshold):
-    """Pairs to compare or (proven) linked, and the members (key, id) of lists in which more pairs are possible."""
+    """Pairs to compare or (proven) linked, and the members (key, id) of lists in which more pairs are possible.
+
+    Near copies share most n-grams and so meet in many lists with the same members. The key of a list that is
+    left over is a hash of its members, which makes one list of them.
+    """
 
     def run(batches):
         columns = [[c.to_numpy(zero_copy_only=False) for c in b.columns] for b in batches]
@@ -198,7 +202,9 @@ def _scan(limit: Threshold):
             pairs = np.unique(np.stack([ids[pivot[chosen]], ids[chosen]]), axis=1) if chosen.any() else np.zeros((2, 0), np.int64)
             yield _rows(["a", "b", "kind"], pairs[0], pairs[1], np.full(pairs.shape[1], int(proven), np.int32))
         rest = np.repeat(counts > 2, counts) & (size == 0)
-        yield _rows(["a", "b", "kind"], key[rest], ids[rest], np.full(rest.sum(), 2, np.int32))
+        sums = np.add.reduceat(mix(ids.view(np.uint64)), first) if len(first) else np.zeros(0, np.uint64)
+        members = np.unique(np.stack([np.repeat(mix(sums), counts)[rest].view(np.int64), ids[rest]]), axis=1)
+        yield _rows(["a", "b", "kind"], members[0], members[1], np.full(members.shape[1], 2, np.int32))
 
     return run
 
@@ -302,7 +308,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     texts = keyed_texts(docs, id_col, text_col)
     limit, context = Threshold(percent), texts.sparkSession.sparkContext
-    profile = cut_lineage(texts.mapInArrow(_profile(gram), "id long, n int, d1 long, d2 long, sketch binary, fine binary"))
+    profile = stored(texts.mapInArrow(_profile(gram), "id long, n int, d1 long, d2 long, sketch binary, fine binary"))
     often = profile.where("d2 is null").groupBy("d1").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
     often = often.orderBy(F.desc("n"), "d1").limit(MOST_COMMON).select("d1").toArrow().column(0).to_numpy().astype(np.int64)
     common = context.broadcast(np.sort(often.view(np.uint64)))
@@ -311,13 +317,16 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     equal = sets.where("n > 0").groupBy("d1", "d2").agg(F.min("id").alias("a"))
     copies = sets.join(equal, ["d1", "d2"]).select("a", F.col("id").alias("b"))
 
-    found = cut_lineage(texts.mapInArrow(_postings(gram, limit, common), "key long, id long, n int, size int").repartition("key").mapInArrow(_scan(limit), f"{PAIRS}, kind int"))
+    found = stored(texts.mapInArrow(_postings(gram, limit, common), "key long, id long, n int, size int").repartition("key").mapInArrow(_scan(limit), f"{PAIRS}, kind int"))
     proven, pairs, lists = (found.where(F.col("kind") == kind).drop("kind").distinct() for kind in (1, 0, 2))
-    sketches = sets.select("id", "n", "sketch", "fine").dropDuplicates(["id"])
-    side = lambda c: sketches.select(*(F.col(x).alias(c if x == "id" else f"{x}_{c}") for x in sketches.columns))
+
+    def sketches(ids: DataFrame, *columns: str) -> DataFrame:
+        return only(sets.select("id", "n", *columns), stored(ids.distinct()), "left_semi").dropDuplicates(["id"])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The linked ones among pairs(a, b): sketches first, then the texts of those they leave."""
+        both = stored(sketches(pairs.select(F.explode(F.array("a", "b")).alias("id")), "sketch", "fine"))
+        side = lambda c: both.select(*(F.col(x).alias(c if x == "id" else f"{x}_{c}") for x in both.columns))
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b", "fine_a", "fine_b")
         pairs = cut_lineage(pairs.mapInArrow(_likely(limit), PAIRS))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -325,21 +334,22 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         left, right = (kept.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(gram, limit), PAIRS)
 
-    links = cut_lineage(proven.unionByName(copies).unionByName(verified(pairs)))
-    labels, most, checked = components(links), 1, pairs
+    labels, most, checked = components(proven.unionByName(copies).unionByName(verified(pairs))), 1, pairs
+    lists = lists.select(F.col("a").alias("key"), F.col("b").alias("id"))
     while True:
         # Lists that still hold several components: their closest pairs first, more if those don't settle it.
-        members = lists.select(F.col("a").alias("key"), F.col("b").alias("id")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        members = lists.join(labels, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
         open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
-        meeting = members.join(open_lists, "key").join(sketches.drop("fine"), "id").select("key", "id", "n", "component", "sketch")
+        members = stored(members.join(open_lists, "key"))
+        meeting = members.join(sketches(members.select("id"), "sketch"), "id").select("key", "id", "n", "component", "sketch")
         crossing = cut_lineage(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), PAIRS).distinct())
         fresh = cut_lineage(crossing.where("a is not null").join(checked, ["a", "b"], "left_anti"))
         if not fresh.isEmpty():
-            links = cut_lineage(links.unionByName(verified(fresh)))
-            labels, checked = components(links), cut_lineage(checked.unionByName(fresh))
+            known = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
+            labels, checked = components(known.unionByName(verified(fresh))), cut_lineage(checked.unionByName(fresh))
         if crossing.where("a is null").isEmpty():
             break
-        most *= 64
+        most, lists = most * 64, members.drop("component")
     out = sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     return out.select(id_or_null().alias("id"), "n_shingles", id_or_null("component_id").alias("component_id"))
 

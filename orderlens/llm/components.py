@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import cut_lineage
+from orderlens.llm.tables import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -15,19 +15,18 @@ def components(links: DataFrame) -> DataFrame:
     loops; the links of a node keep its old and new names connected. No node or link leaves the cluster.
     """
     both = lambda e: e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    links = cut_lineage(links.select("a", "b").where("a != b").distinct())
+    links = stored(links.select("a", "b").where("a != b").distinct())
     labels = None
     while not links.isEmpty():
-        parents = cut_lineage(both(links).groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("old"), F.least("a", "b").alias("new")))
+        parents = stored(both(links).groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("old"), F.least("a", "b").alias("new")))
         if labels is None:
             labels = parents.select(F.col("old").alias("id"), F.col("new").alias("component"))
         else:
             labels = labels.join(parents, labels.component == parents.old, "left").select("id", F.coalesce("new", "component").alias("component"))
-        labels = cut_lineage(labels)
         first = parents.select(F.col("old").alias("a"), F.col("new").alias("new_a"))
         second = parents.select(F.col("old").alias("b"), F.col("new").alias("new_b"))
         links = links.join(first, "a").join(second, "b").select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
-        links = cut_lineage(links.where("a != b").distinct())
+        links = stored(links.where("a != b").distinct())
     if labels is None:
         return links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    return labels
+    return stored(labels)

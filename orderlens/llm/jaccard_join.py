@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.anchors import Prefix, mix
 from orderlens.llm.components import components
 from orderlens.llm.repeats import word_bounds, word_codes
-from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, only, stored, text_buffers
+from orderlens.llm.tables import id_or_null, keyed_texts, only, stored, text_buffers
 
 #: An n-gram in this many sets goes to the end of the order; at most MOST_COMMON such n-grams are kept.
 COMMON, MOST_COMMON = 20, 1 << 20
@@ -33,6 +33,8 @@ COMMON, MOST_COMMON = 20, 1 << 20
 LIST_COST = 8
 #: Bits of every set's parity sketch, and of the second sketch that only sets of more n-grams have.
 SKETCH, FINE = 1024, 1 << 14
+#: Possible links reported per component at first, and how many times more in each further round.
+CLOSEST, WIDER = 4, 256
 PAIRS = "a long, b long"
 #: Byte values with A-Z as a-z.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -253,12 +255,14 @@ def _likely(limit: Threshold):
 
 
 def _closest(rows: np.ndarray, most: int) -> tuple[np.ndarray, bool]:
-    """Of rows (component, component, distance, a, b) the `most` closest per pair of components; whether any had more."""
+    """Of rows (component, component, distance, a, b) those among the `most` closest of either component; whether any were left out."""
     rows = np.unique(rows, axis=0)
-    new = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))[: len(rows)]
-    first = np.flatnonzero(new)
-    rank = np.arange(len(rows)) - np.repeat(first, np.diff(np.append(first, len(rows))))
-    return rows[rank < most], bool((rank >= most).any())
+    keep = np.zeros(len(rows), bool)
+    for side in (0, 1):
+        order = np.lexsort((rows[:, 4], rows[:, 3], rows[:, 2], rows[:, side]))
+        label = rows[order, side]
+        keep[order[np.arange(len(rows)) - np.searchsorted(label, label) < most]] = True
+    return rows[keep], not keep.all()
 
 
 def _cross_pairs(limit: Threshold, most: int):
@@ -319,6 +323,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     found = stored(texts.mapInArrow(_postings(gram, limit, common), "key long, id long, n int, size int").repartition("key").mapInArrow(_scan(limit), f"{PAIRS}, kind int"))
     proven, pairs, lists = (found.where(F.col("kind") == kind).drop("kind").distinct() for kind in (1, 0, 2))
+    pairs = stored(pairs)
 
     def sketches(ids: DataFrame, *columns: str) -> DataFrame:
         return only(sets.select("id", "n", *columns), stored(ids.distinct()), "left_semi").dropDuplicates(["id"])
@@ -328,13 +333,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         both = stored(sketches(pairs.select(F.explode(F.array("a", "b")).alias("id")), "sketch", "fine"))
         side = lambda c: both.select(*(F.col(x).alias(c if x == "id" else f"{x}_{c}") for x in both.columns))
         pairs = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", F.expr("n_a + n_b"), "sketch_a", "sketch_b", "fine_a", "fine_b")
-        pairs = cut_lineage(pairs.mapInArrow(_likely(limit), PAIRS))
+        pairs = stored(pairs.mapInArrow(_likely(limit), PAIRS))
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         kept = stored(only(texts, wanted, "left_semi").dropDuplicates(["id"]))
         left, right = (kept.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
         return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(_compare(gram, limit), PAIRS)
 
-    labels, most, checked = components(proven.unionByName(copies).unionByName(verified(pairs))), 1, pairs
+    labels, most, checked = components(proven.unionByName(copies).unionByName(verified(pairs))), CLOSEST, pairs
     lists = lists.select(F.col("a").alias("key"), F.col("b").alias("id"))
     while True:
         # Lists that still hold several components: their closest pairs first, more if those don't settle it.
@@ -342,14 +347,15 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         open_lists = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
         members = stored(members.join(open_lists, "key"))
         meeting = members.join(sketches(members.select("id"), "sketch"), "id").select("key", "id", "n", "component", "sketch")
-        crossing = cut_lineage(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), PAIRS).distinct())
-        fresh = cut_lineage(crossing.where("a is not null").join(checked, ["a", "b"], "left_anti"))
+        crossing = stored(meeting.repartition("key").mapInArrow(_cross_pairs(limit, most), PAIRS).distinct())
+        fresh = stored(crossing.where("a is not null").join(checked, ["a", "b"], "left_anti"))
         if not fresh.isEmpty():
-            known = labels.select(F.col("id").alias("a"), F.col("component").alias("b"))
-            labels, checked = components(known.unionByName(verified(fresh))), cut_lineage(checked.unionByName(fresh))
+            links, checked = stored(verified(fresh)), checked.unionByName(fresh)
+            if not links.isEmpty():
+                labels = components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(links))
         if crossing.where("a is null").isEmpty():
             break
-        most, lists = most * 64, members.drop("component")
+        most, lists = most * WIDER, members.drop("component")
     out = sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
     return out.select(id_or_null().alias("id"), "n_shingles", id_or_null("component_id").alias("component_id"))
 
@@ -362,5 +368,5 @@ def near_duplicates_report(spark, sf_dir: str) -> DataFrame:
 def one_of_each_group(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, unchanged."""
     groups = near_duplicate_components(docs)
-    copies = cut_lineage(groups.where("not id <=> component_id").select(F.col("id").alias("doc_id")))
+    copies = stored(groups.where("not id <=> component_id").select(F.col("id").alias("doc_id")))
     return only(docs, copies, "left_anti")

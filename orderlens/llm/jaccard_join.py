@@ -301,16 +301,8 @@ def _cross_pairs(limit: Threshold, most: int):
     return run
 
 
-def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 5, percent: int = 75) -> DataFrame:
-    """Group texts whose sets of distinct `gram`-word shingles have a Jaccard similarity of percent / 100 or more.
-
-    Words stand between ASCII white space and A-Z count as a-z; a text with fewer words is one shingle.
-    Returns one row per document: id, n_shingles, component_id, the smallest id reachable by links,
-    itself included. Copies share a component without being paired with each other. Null and wordless
-    texts are linked with nothing. Rows that share an id are one node with the links of all; rows without
-    an id stand for one node that comes first, and component_id is null where it is the smallest.
-    """
-    texts = keyed_texts(docs, id_col, text_col)
+def _groups(texts: DataFrame, gram: int, percent: int) -> DataFrame:
+    """(id, n_shingles, component_id) of every row of texts(id, text), whose equal ids have equal texts."""
     limit, context = Threshold(percent), texts.sparkSession.sparkContext
     profile = stored(texts.mapInArrow(_profile(gram), "id long, n int, d1 long, d2 long, sketch binary, fine binary"))
     often = profile.where("d2 is null").groupBy("d1").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON)
@@ -356,7 +348,31 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         if crossing.where("a is null").isEmpty():
             break
         most, lists = most * WIDER, members.drop("component")
-    out = sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+    return sets.join(labels, "id", "left").select("id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def _groups_by_shared_ids(texts: DataFrame, gram: int, percent: int) -> DataFrame:
+    """_groups for ids that stand on several texts: each text is grouped under a key of its own, then ids join the groups of their texts."""
+    texts = texts.withColumn("key", F.xxhash64("id", "text"))
+    groups = _groups(texts.select(F.col("key").alias("id"), "text"), gram, percent).dropDuplicates(["id"]).withColumnRenamed("id", "key")
+    rows = stored(texts.select("id", "key").join(groups, "key").drop("key"))
+    first = rows.groupBy("component_id").agg(F.min("id").alias("b"))
+    labels = components(rows.join(first, "component_id").select(F.col("id").alias("a"), "b"))
+    return rows.drop("component_id").join(labels, "id", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+
+
+def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", gram: int = 5, percent: int = 75) -> DataFrame:
+    """Group texts whose sets of distinct `gram`-word shingles have a Jaccard similarity of percent / 100 or more.
+
+    Words stand between ASCII white space and A-Z count as a-z; a text with fewer words is one shingle.
+    Returns one row per document: id, n_shingles, component_id, the smallest id reachable by links,
+    itself included. Copies share a component without being paired with each other. Null and wordless
+    texts are linked with nothing. Rows that share an id are one node with the links of all; rows without
+    an id stand for one node that comes first, and component_id is null where it is the smallest.
+    """
+    texts = keyed_texts(docs, id_col, text_col)
+    unique = texts.groupBy("id").count().where("count > 1").isEmpty()
+    out = (_groups if unique else _groups_by_shared_ids)(texts, gram, percent)
     return out.select(id_or_null().alias("id"), "n_shingles", id_or_null("component_id").alias("component_id"))
 
 

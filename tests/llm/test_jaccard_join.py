@@ -49,6 +49,14 @@ def test_empty_table_and_repeated_rows(spark):
     assert sorted((r.id or 0, r.component_id or 0) for r in near_duplicate_components(rows).collect()) == [(0, 0), (5, 5), (5, 5), (7, 5)]
 
 
+def test_an_id_on_several_texts_has_the_links_of_all(spark):
+    one, two, three = "a b c d e f", "g h i j k l", "m n o p q r s"
+    rows = [(4, one), (9, two), (9, one), (9, two), (6, two), (3, three), (None, three), (8, "x y"), (8, None)]
+    groups = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ranked = sorted((r.id or 0, r.n_shingles, r.component_id or 0) for r in groups)
+    assert ranked == [(0, 3, 0), (3, 3, 0), (4, 2, 4), (6, 2, 4), (8, 0, 8), (8, 1, 8), (9, 2, 4), (9, 2, 4), (9, 2, 4)]
+
+
 def test_linked_sets_share_a_prefix():
     limit = Threshold(75)
     for a in range(1, 60):

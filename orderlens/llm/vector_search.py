@@ -3,14 +3,15 @@
 The tree is fitted on a bounded sample and then files every vector under a leaf. A query walks it best
 bin first: a priority queue holds the branches seen so far by distance to their centre, and the nearest
 is opened next. How many leaves a query visits is calibrated on the sample, against brute force, until
-the wanted recall is reached. Vectors and queries then meet leaf by leaf; a crowded leaf is dealt out in
-slices.
+the wanted recall is reached. Vectors and queries then meet in bins: neighbouring leaves share one, which
+answers a query once for all its leaves there, and a crowded leaf is dealt out over several.
 """
 
 from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 #: Vectors on which the tree is fitted and calibrated.
 SAMPLE = 20_000
 BRANCHES, LEAF = 8, 40
+#: Bins of vectors; there are more where one would hold over FULL vectors.
+BINS, FULL = 64, 50_000
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -141,46 +144,47 @@ def nearest_neighbours(
 
     filed = rows.mapInArrow(file, "id long, vector array<double>, leaf long")
     counts = {r.leaf: r["count"] for r in filed.groupBy("leaf").count().toLocalIterator()}  # one row per leaf of the tree
-    total = sum(counts.values())
-    most = min(max(total // 2000, 200), 50_000)  # rows of a slice
-    slices = context.broadcast({leaf: -(-n // most) for leaf, n in counts.items()})
+    # All vectors stand in one line, leaf after leaf, which is cut into bins of about `most`.
+    most = min(max(sum(counts.values()) // BINS, 1), FULL)
+    places = context.broadcast({leaf: (end - counts[leaf], counts[leaf]) for leaf, end in zip(sorted(counts), accumulate(counts[leaf] for leaf in sorted(counts)))})
 
     def route(batches):
         for batch in batches:
-            at, leaves, parts = [], [], []
+            at, bins, leaves = [], [], []
             for row, query in enumerate(_matrix(batch.column("vector"))):
-                found = 0
+                found, met = 0, {}
                 for number, leaf in enumerate(shared.value.visit(query), 1):
-                    n = slices.value.get(leaf, 0)
-                    at += [row] * n
-                    leaves += [leaf] * n
-                    parts += range(n)
-                    found += counts.get(leaf, 0)
+                    start, count = places.value.get(leaf, (0, 0))
+                    for place in range(start // most, -(-(start + count) // most)):
+                        met.setdefault(place, []).append(leaf)
+                    found += count
                     if number >= visits and found > 2 * k:
                         break
-            yield pa.RecordBatch.from_arrays([*(batch.take(pa.array(at, pa.int64())).columns), pa.array(leaves, pa.int64()), pa.array(parts, pa.int64())], ["query_id", "query", "leaf", "part"])
+                at += [row] * len(met)
+                bins += met.keys()
+                leaves += met.values()
+            yield pa.RecordBatch.from_arrays([*(batch.take(pa.array(at, pa.int64())).columns), pa.array(leaves, pa.list_(pa.int64())), pa.array(bins, pa.int64())], ["query_id", "query", "leaves", "bin"])
 
     def deal(batches):
         for batch in batches:
-            parts = np.array([slices.value[leaf] for leaf in batch.column("leaf").to_pylist()], np.int64)
-            yield batch.append_column("part", pa.array(batch.column("spread").to_numpy() % parts))
+            start, count = np.array([places.value[leaf] for leaf in batch.column("leaf").to_pylist()], np.int64).reshape(-1, 2).T
+            yield batch.append_column("bin", pa.array((start + batch.column("spread").to_numpy() % count) // most))
 
-    dealt = filed.withColumn("spread", F.xxhash64("id", "vector")).mapInArrow(deal, "id long, vector array<double>, leaf long, spread long, part long")
+    dealt = filed.withColumn("spread", F.xxhash64("id", "vector")).mapInArrow(deal, "id long, vector array<double>, leaf long, spread long, bin long")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
-        ids, out = left.column("id").to_numpy(), []
+        out = []
         if left.num_rows and right.num_rows:
-            rows = _matrix(left.column("vector"))
-            for query, vector in zip(right.column("query_id").to_pylist(), _matrix(right.column("query"))):
-                apart = distances(vector[None], rows)[0]
-                apart[ids == query] = np.inf
-                best = np.lexsort((ids, apart))[:k]
-                out += [(query, int(ids[b]), float(apart[b])) for b in best if apart[b] < np.inf]
+            ids, leaf, rows = left.column("id").to_numpy(), left.column("leaf").to_numpy(), _matrix(left.column("vector"))
+            for query, vector, leaves in zip(right.column("query_id").to_pylist(), _matrix(right.column("query")), right.column("leaves").to_pylist()):
+                near = np.flatnonzero(np.isin(leaf, leaves) & (ids != query))
+                apart = distances(vector[None], rows[near])[0]
+                out += [(query, int(ids[near[b]]), float(apart[b])) for b in np.lexsort((ids[near], apart))[:k]]
         columns = list(zip(*out)) or [[]] * 3
         return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "id", "score"])
 
-    routed = asked.mapInArrow(route, "query_id long, query array<double>, leaf long, part long")
-    found = dealt.groupBy("leaf", "part").cogroup(routed.groupBy("leaf", "part")).applyInArrow(search, "query_id long, id long, score double")
+    routed = asked.mapInArrow(route, "query_id long, query array<double>, leaves array<long>, bin long")
+    found = dealt.groupBy("bin").cogroup(routed.groupBy("bin")).applyInArrow(search, "query_id long, id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 

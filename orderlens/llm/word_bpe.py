@@ -16,6 +16,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -271,11 +272,14 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str, ids_col: str = "ids") ->
     schema = StructType([*encoded.schema.fields, StructField("decoded", StringType())])
 
     def run(batches):
-        token = shared.value.__getitem__
+        tokens = pa.array(shared.value, pa.large_string())
         for batch in batches:
-            lists = batch.column(ids_col)
-            texts = [None if ids is None else " ".join(map(token, ids)) for ids in (x.values.to_numpy() if x.is_valid else None for x in lists)]
-            yield batch.append_column("decoded", pa.array(texts, pa.string()))
+            for row in range(0, batch.num_rows, 500):
+                part = batch.slice(row, 500)
+                lists = part.column(ids_col)
+                ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+                texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(lists.flatten())), pa.scalar(" ", pa.large_string()))
+                yield part.append_column("decoded", pc.if_else(lists.is_valid(), texts, pa.scalar(None, pa.large_string())).cast(pa.string()))
 
     return encoded.mapInArrow(run, schema)
 

@@ -54,6 +54,18 @@ def code_lengths(counts: np.ndarray) -> np.ndarray:
     return -np.log2(share)
 
 
+def with_letters(texts: pa.Array) -> np.ndarray:
+    """Which of the texts have a letter of any script."""
+    found = [np.zeros(0, bool)]
+    for row, data, offsets in text_buffers(texts):
+        latin = np.concatenate([[0], np.cumsum((SYMBOL[data] > 0) & (data < 128))])
+        letters = latin[offsets[1:]] > latin[offsets[:-1]]
+        for at in np.flatnonzero(~letters):
+            letters[at] = any(map(str.isalpha, texts[row + int(at)].as_py()))
+        found.append(letters)
+    return np.concatenate(found)
+
+
 @dataclass(frozen=True)
 class Languages:
     """Names, the model's symbol for each byte, and bits[string, language]."""
@@ -74,20 +86,16 @@ class Languages:
 
     def label(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         """Language and its share of the probability for each text."""
+        if not self.names:
+            return [UNKNOWN] * len(texts), [0.0] * len(texts)
         names: list[str] = []
         scores: list[float] = []
+        known = with_letters(texts)
         for row, data, offsets in text_buffers(texts):
-            latin = np.concatenate([[0], np.cumsum((SYMBOL[data] > 0) & (data < 128))])
-            letters = latin[offsets[1:]] > latin[offsets[:-1]]
-            for at in np.flatnonzero(~letters):
-                letters[at] = any(map(str.isalpha, texts[row + int(at)].as_py()))
-            if self.names:
-                bits = self.score(data, offsets)
-                best = bits.argmin(axis=1)
-                share = 1 / np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)
-            else:
-                letters[:] = False
-                best = share = np.zeros(len(letters), int)
+            letters = known[row : row + len(offsets) - 1]
+            bits = self.score(data, offsets)
+            best = bits.argmin(axis=1)
+            share = 1 / np.exp2(np.clip(bits.min(axis=1, keepdims=True) - bits, -1000, 0)).sum(axis=1)
             names += [self.names[b] if ok else UNKNOWN for b, ok in zip(best, letters)]
             scores += np.where(letters, share, 0.0).tolist()
         return names, scores
@@ -167,12 +175,16 @@ def languages_report(spark, sf_dir: str) -> DataFrame:
 
 
 def with_known_language(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose language can be told, unchanged; texts without a letter go."""
+    """The documents whose language can be told, unchanged; texts without a letter go.
+
+    If no document names its language, none can be learned, and every text with a letter stays.
+    """
     shared = spark.sparkContext.broadcast(train_languages(docs.where(fold("doc_id", 4) != 2)))
 
     def keep(batches):
         for batch in batches:
-            names, _ = shared.value.label(pa.compute.fill_null(batch.column("text"), ""))
-            yield batch.filter(pa.array([name != UNKNOWN for name in names], pa.bool_()))
+            texts = pa.compute.fill_null(batch.column("text"), "")
+            told = [name != UNKNOWN for name in shared.value.label(texts)[0]] if shared.value.names else with_letters(texts)
+            yield batch.filter(pa.array(told, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -29,3 +29,11 @@ def test_stages(spark, tmp_path):
     assert left == [[1, 2, 3, 4, 7], [1, 3, 4, 7], [1, 4, 7], [1, 4, 7]]
     assert {r.doc_id: (r.text, r.n_chars) for r in docs.collect()}[4] == ("write to <email> or call", 24)
     assert sorted(r.doc_id for r in run(spark, str(tmp_path)).where("size(ids) > 0").collect()) == [1, 4, 7]
+
+
+def test_documents_without_any_language_stay(spark, tmp_path):
+    made_up_tables(spark, f"{tmp_path}/named")
+    docs = spark.read.parquet(f"{tmp_path}/named/documents.parquet").selectExpr("doc_id", "text", "cast(null as string) as lang", "source", "n_chars")
+    docs.write.parquet(f"{tmp_path}/unnamed/documents.parquet")
+    spark.read.parquet(f"{tmp_path}/named/benchmark.parquet").write.parquet(f"{tmp_path}/unnamed/benchmark.parquet")
+    assert sorted(r.doc_id for r in run(spark, f"{tmp_path}/unnamed").collect()) == [1, 4, 7]

@@ -1,13 +1,14 @@
 """Token counts under a unigram vocabulary, without building the tokens.
 
 An Aho-Corasick automaton lists all vocabulary pieces inside a word; dynamic programming carries the best
-score and the number of pieces up to each character. No piece crosses a word's start, so each distinct
-word is segmented once.
+score and the number of pieces up to each character. Pieces hold word starts only at their beginning, one or
+several, so each distinct word is segmented once, together with all spaces before it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import ahocorasick
@@ -20,6 +21,8 @@ from orderlens.llm.word_bpe import slices
 
 #: Marks the start of a word in the vocabulary; spaces become it.
 START = "▁"
+#: A word with the spaces before it.
+WORD = re.compile(" +[^ ]*")
 #: An unknown character scores this much less than the worst piece.
 PENALTY = 10.0
 #: Distinct words that a process remembers.
@@ -35,6 +38,15 @@ def read_pieces(model_file: str) -> list[tuple[str, float]]:
     return [(model.id_to_piece(i), model.get_score(i)) for i in normal]
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text, each with the spaces before it but one; a text's first word has a start mark, too."""
+    if not text:
+        return []
+    if "  " in text or text[0] == " ":
+        return [word[1:] for word in WORD.findall(" " + text)]
+    return text.split(" ")
+
+
 class Counter:
     """Counts the pieces of the best segmentation.
 
@@ -45,8 +57,9 @@ class Counter:
     def __init__(self, pieces: list[tuple[str, float]]):
         self.matches = ahocorasick.Automaton()
         for piece, score in pieces:
-            if START not in piece[1:]:  # runs of word starts are segmented one by one
-                self.matches.add_word(piece, (len(piece), score))
+            if START in piece.lstrip(START):
+                raise ValueError(f"a piece has a word start after another character: {piece!r}")
+            self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - PENALTY
         self.number: defaultdict[str, int] = defaultdict()
@@ -75,15 +88,15 @@ class Counter:
         return count
 
     def count(self, texts: list[str]) -> np.ndarray:
-        """Pieces of each text; a text's first word has a start mark, too."""
+        """Pieces of each text."""
         if len(self.number) > REMEMBERED:
             self.number.clear()
             self.counts = np.zeros(0, np.int64)
-        words = [text.split(" ") if text else [] for text in texts]
+        words = [words_of(text) for text in texts]
         codes = np.fromiter((self.number[w] for part in words for w in part), np.int64)
         fresh = list(self.number)[len(self.counts) :]
         if fresh:
-            self.counts = np.concatenate([self.counts, [self.segment(START + w)[-1] for w in fresh]])
+            self.counts = np.concatenate([self.counts, [self.segment(START + w.replace(" ", START))[-1] for w in fresh]])
         ends = np.concatenate([[0], np.cumsum([len(part) for part in words], dtype=np.int64)])
         total = np.concatenate([[0], np.cumsum(self.counts[codes])])
         return total[ends[1:]] - total[ends[:-1]]

@@ -50,12 +50,13 @@ def test_few_and_no_vectors(spark):
 
 def test_counts_equal_the_library(spark):
     path = os.path.join(os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set"), "piece_bpe_32k.model")
-    pieces = [p for p in read_pieces(path) if START not in p[0][1:]]
+    pieces = read_pieces(path)
+    assert START * 16 in dict(pieces)
     coded = [("<unk>", 0.0), *((f"<0x{b:02X}>", 0.0) for b in range(256))]
     low = min(s for _, s in pieces)
     library = Tokenizer(models.Unigram([(t, low) for t, _ in coded] + pieces, unk_id=0, byte_fallback=True))
     rng = random.Random(1)
-    parts = ["the", "tion", " ", "  ", "Zug", "été", "中", "\U0001f642", "க", "\n", "1", "zzq", ".", "under"]
+    parts = ["the", "tion", " ", "  ", " " * 7, " " * 16, " " * 37, "Zug", "été", "中", "\U0001f642", "க", "\n", "1", "zzq", ".", "under"]
     texts = [None, "", " "] + ["".join(rng.choice(parts) for _ in range(rng.randint(1, 40))) for _ in range(800)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as id")
     got = {r.id: r.n_tokens for r in count_tokens(docs, pieces).collect()}

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm import anchors
-from orderlens.llm.tables import cut_lineage, merge_spans, text_buffers
+from orderlens.llm.tables import ROW, cut_lineage, keyed_texts, merge_spans, text_buffers, with_row_keys
 
 RUNS = "anchor long, content long, id long, start long, size int, copies int"
 FOUND = "id long, start long, size int, anchor long, open boolean"
@@ -176,7 +176,7 @@ Compare = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, list[bytes]]
 
 
 def repeated_spans(texts: DataFrame, windows: Windows, compare: Compare, crowd: int = CROWD) -> DataFrame:
-    """Byte spans (id, start, size) covered by repeated windows of texts(id, text); spans may overlap.
+    """Byte spans (id, start, size) covered by repeated windows of texts(id, text) with unique ids; spans may overlap.
 
     compare(bucket, id, start, open, run texts) gets whole buckets sorted by bucket, id and start, and
     returns the spans (row, start, end) of the open runs that repeat in another run of their bucket.
@@ -219,10 +219,12 @@ def repeated_spans(texts: DataFrame, windows: Windows, compare: Compare, crowd:
     return found.where("anchor = 0").select("id", "start", "size").unionByName(runs)
 
 
-def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """texts(id, text) with the list of each document's spans; null where it has none."""
-    lists = spans.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return texts.join(lists.hint("shuffle_hash"), "id", "left")
+def with_repeated_spans(docs: DataFrame, id_col: str, text_col: str, windows: Windows, compare: Compare) -> DataFrame:
+    """(id, text, spans) of every row, spans being the list of its own repeated_spans; null where it has none."""
+    rows = with_row_keys(keyed_texts(docs, id_col, text_col), "id")
+    spans = repeated_spans(rows.select(F.col(ROW).alias("id"), "text"), windows, compare)
+    lists = spans.groupBy(F.col("id").alias(ROW)).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    return rows.join(lists.hint("shuffle_hash"), ROW, "left").select("id", "text", "spans")
 
 
 def united(column: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.repeats import Windows, repeated_spans, united, with_spans, word_bounds
+from orderlens.llm.repeats import Windows, united, with_repeated_spans, word_bounds
 from orderlens.llm.suffix_automaton import SuffixAutomaton
-from orderlens.llm.tables import id_or_null, keyed_texts, merge_spans
+from orderlens.llm.tables import id_or_null, merge_spans
 
 
 def earlier_in_shards(width: int):
@@ -51,13 +51,12 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
 
     Earlier means in a document with a smaller id, or sooner in the same one; words are what stands
     between ASCII white space, and passages are judged on the input. Returns one row per document: id,
-    n_words, n_removed, kept (the other words joined by one space). A null text has no words. Rows that
-    share an id (or have none) each lose all passages found under it; a null id comes before all others.
-    Other columns are ignored.
+    n_words, n_removed, kept (the other words joined by one space). A null text has no words. Every
+    row is a document of its own: a null id comes before all others, and rows that share an id follow each
+    other in the order of their texts' digests. Other columns are ignored.
     """
-    texts = keyed_texts(docs, id_col, text_col)
     windows = Windows(width, gram=max(2, width // 4), words=True, first_stays=True)
-    spans = repeated_spans(texts, windows, earlier_in_shards(width))
+    texts = with_repeated_spans(docs, id_col, text_col, windows, earlier_in_shards(width))
 
     def cut(batches):
         for batch in batches:
@@ -73,7 +72,7 @@ def remove_earlier_passages(docs: DataFrame, id_col: str = "doc_id", text_col: s
                 kept.append(b" ".join(words).decode())
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], ["id", "n_words", "n_removed", "kept"])
 
-    out = with_spans(texts, spans).mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
+    out = texts.mapInArrow(cut, "id long, n_words long, n_removed long, kept string")
     return out.withColumn("id", id_or_null())
 
 

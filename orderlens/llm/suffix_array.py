@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.repeats import Windows, repeated_spans, united, with_spans
-from orderlens.llm.tables import id_or_null, keyed_texts, merge_spans
+from orderlens.llm.repeats import Windows, united, with_repeated_spans
+from orderlens.llm.tables import id_or_null, merge_spans
 
 #: Positions modulo PERIOD in the sample: every difference modulo PERIOD occurs between two of them.
 PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
@@ -125,12 +125,11 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     Returns one row per document: id, n_bytes, removed (array of start, end in bytes, maximal runs),
     kept (the remaining bytes). Strings are judged on the input, across and within documents, and
     never cross a document's end. A null text counts as empty and keeps nothing; a text shorter than
-    `length` stays whole. Copies of a row are documents of their own if their ids differ; rows that
-    share an id (or have none) each lose all spans found under it. Other columns are ignored.
+    `length` stays whole. Every row is a document of its own, also where ids repeat or are missing.
+    Other columns are ignored.
     """
-    texts = keyed_texts(docs, id_col, text_col)
     windows = Windows(length, gram=length // 4, words=False, first_stays=False)
-    spans = repeated_spans(texts, windows, repeated_in_buckets(length))
+    texts = with_repeated_spans(docs, id_col, text_col, windows, repeated_in_buckets(length))
 
     def cut(batches):
         for batch in batches:
@@ -142,7 +141,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
             spans_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch.column("id"), size, pa.array(removed, spans_type), pa.array(kept, pa.binary())], ["id", "n_bytes", "removed", "kept"])
 
-    out = with_spans(texts, spans).mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    out = texts.mapInArrow(cut, "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
     return out.withColumn("id", id_or_null())
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 #: Stands for a null id inside the operators; it sorts before every other id.
 NULL_ID = -(1 << 63)
+#: Column with a key of each row's own.
+ROW = "_row_key"
 
 
 def keyed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -60,6 +62,19 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """docs with ROW, a key that no two rows share and that follows the order of the ids, a missing one first.
+
+    Ids that don't repeat are keys already. Otherwise the rows are stored in the order of id and text digest,
+    and their places are the keys; equal rows are interchangeable, so they may be spread over tasks.
+    """
+    number = F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NULL_ID))
+    if docs.groupBy(number.alias("id")).count().where("count > 1").isEmpty():
+        return docs.withColumn(ROW, number)
+    placed = docs.withColumn(ROW, F.monotonically_increasing_id()).orderBy(number, F.xxhash64(F.col(f"`{text_col}`")), ROW)
+    return stored(placed.withColumn(ROW, F.monotonically_increasing_id()))
+
+
 def text_buffers(column: pa.Array, most: int = 1 << 21) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column into slices of about `most` bytes: (first row, bytes, offsets of its rows)."""
     column = column.cast(pa.large_binary())

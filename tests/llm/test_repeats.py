@@ -121,3 +121,19 @@ def test_long_sequences_are_cut_into_pieces(monkeypatch):
     pieces = find_runs(codes, np.array([0, 5000]), 20, 5)
     assert pieces.count.sum() == whole.count.sum() == 4981
     assert set(pieces.anchor) == set(whole.anchor)
+
+
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    passage = text(60)
+    texts = [text(90), passage, text(30) + " " + passage, "short", text(70), text(10) + " " + passage + " end", passage]
+    for ids in ([None] * 7, [4] * 7, [None, None, 4, 4, 4, 5, 5]):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string").repartition(3)
+        got = sorted((r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), bytes(r.kept)) for r in remove_repeated_strings(docs).collect())
+        assert got == sorted(plain_strings(texts, 200))
+        rows = remove_earlier_passages(docs).collect()
+        assert sorted((r.id or 0) for r in rows) == sorted((i or 0) for i in ids)
+        assert sum(r.n_removed for r in rows) == 3 * 60
+        kept = " ".join(r.kept for r in rows).split()
+        assert set(kept) == set(" ".join(texts).split())

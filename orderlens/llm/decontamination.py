@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.suffix_automaton import SuffixAutomaton
-from orderlens.llm.tables import cut_lineage, id_or_null, keyed_texts, only
+from orderlens.llm.tables import NULL_ID, ROW, cut_lineage, id_or_null, keyed_texts, only, with_row_keys
 
 #: Bytes that separate words become spaces, A-Z become a-z; digits, a-z and non-ASCII letters stay.
 NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -181,6 +181,8 @@ def benchmark_passages_report(spark, sf_dir: str) -> DataFrame:
 
 
 def without_benchmark_texts(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that are not contaminated, unchanged."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return only(docs, cut_lineage(found.where("contaminated").select(F.col("id").alias("doc_id"))), "left_anti")
+    """The documents that are not contaminated, unchanged; every row is judged on its own, whatever its id."""
+    rows = with_row_keys(docs)
+    found = find_benchmark_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=ROW)
+    hit = cut_lineage(found.where("contaminated").select(F.coalesce("id", F.lit(NULL_ID)).alias(ROW)))
+    return only(rows, hit, "left_anti").drop(ROW)

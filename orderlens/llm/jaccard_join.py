@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.anchors import Prefix, mix
 from orderlens.llm.components import components
 from orderlens.llm.repeats import word_bounds, word_codes
-from orderlens.llm.tables import id_or_null, keyed_texts, only, stored, text_buffers
+from orderlens.llm.tables import ROW, id_or_null, keyed_texts, only, stored, text_buffers, with_row_keys
 
 #: An n-gram in this many sets goes to the end of the order; at most MOST_COMMON such n-grams are kept.
 COMMON, MOST_COMMON = 20, 1 << 20
@@ -382,7 +382,11 @@ def near_duplicates_report(spark, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, unchanged."""
-    groups = near_duplicate_components(docs)
-    copies = stored(groups.where("not id <=> component_id").select(F.col("id").alias("doc_id")))
-    return only(docs, copies, "left_anti")
+    """One document of each near-duplicate group, the first by id, unchanged.
+
+    Every row is judged on its own, so one stays also where copies share an id or have none.
+    """
+    rows = with_row_keys(docs)
+    groups = near_duplicate_components(rows, id_col=ROW)
+    copies = stored(groups.where("not id <=> component_id").select(F.col("id").alias(ROW)))
+    return only(rows, copies, "left_anti").drop(ROW)

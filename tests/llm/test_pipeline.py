@@ -37,3 +37,20 @@ def test_documents_without_any_language_stay(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/unnamed/documents.parquet")
     spark.read.parquet(f"{tmp_path}/named/benchmark.parquet").write.parquet(f"{tmp_path}/unnamed/benchmark.parquet")
     assert sorted(r.doc_id for r in run(spark, f"{tmp_path}/unnamed").collect()) == [1, 4, 7]
+
+
+def test_rows_that_share_an_id_are_judged_each(spark, tmp_path):
+    made_up_tables(spark, str(tmp_path))
+    item = " ".join(f"item{n}" for n in range(30))
+    plain = lambda name: " ".join(f"{name}{n}" for n in range(60))
+    texts = [(None, plain("a")), (None, plain("a") + " end"), (None, plain("b")), (None, item), (1, plain("c")), (1, plain("c")), (2, plain("c") + " end"), (2, plain("d")), (3, item + " x"), (3, plain("e"))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    steps = dict(STAGES)
+    left = steps["near_duplicates"](spark, docs, str(tmp_path))
+    assert left.columns == docs.columns
+    groups = sorted((r.doc_id or 0, r.text.split()[0]) for r in left.collect())
+    assert groups == [(0, "a0"), (0, "b0"), (0, "item0"), (1, "c0"), (2, "d0"), (3, "e0")]
+    left = steps["benchmarks"](spark, docs, str(tmp_path))
+    assert left.count() == 8 and left.where("text like 'item%'").isEmpty()
+    one = docs.where("text like 'item%' or text like 'd%'")
+    assert [r.text for r in steps["benchmarks"](spark, one, str(tmp_path)).collect()] == [plain("d")]

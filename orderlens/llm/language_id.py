@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ SYMBOL = np.zeros(256, np.uint32)
 SYMBOL[97:123] = SYMBOL[65:91] = np.arange(1, 27)
 SYMBOL[128:] = np.arange(27, 155)
 SYMBOLS = 155
-#: Trained strings gathered before a task sends their counts.
-HELD = 1 << 22
+#: Counts of strings that a task gathers before it unites those of equal ones, whatever the number of languages.
+HELD = 1 << 20
 
 
 def strings(symbols: np.ndarray, offsets: np.ndarray, base: int) -> np.ndarray:
@@ -108,20 +109,31 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
 
     def count(batches):
-        totals: dict[str, np.ndarray] = {}
+        names: dict[str, int] = {}
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def united() -> tuple[np.ndarray, np.ndarray]:
+            keys, n = (np.concatenate(c) for c in zip(*held))
+            keys, at = np.unique(keys, return_inverse=True)
+            return keys, np.bincount(at, n).astype(np.int64)
+
+        def send():
+            keys, n = united()
+            own = pa.array(list(names), pa.string()).take(pa.array(keys // SYMBOLS**3))
+            return pa.RecordBatch.from_arrays([own, pa.array(keys % SYMBOLS**3), pa.array(n)], ["lang", "code", "n"])
+
         for batch in batches:
-            names = batch.column(0).to_pylist()
+            number = np.array([names.setdefault(name, len(names)) for name in batch.column(0).to_pylist()], np.int64)
             for row, data, offsets in text_buffers(batch.column(1)):
-                codes = strings(SYMBOL[data], offsets, SYMBOLS)
-                owner = np.array(names[row : row + len(offsets) - 1])
-                for name in np.unique(owner).tolist():
-                    own = codes[np.repeat(owner == name, np.diff(offsets))]
-                    have = totals.setdefault(name, np.zeros(SYMBOLS**3, np.int64))
-                    found, n = np.unique(own, return_counts=True)
-                    have[found] += n
-        for name, have in totals.items():
-            found = np.flatnonzero(have)
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(found), pa.string()), pa.array(found), pa.array(have[found])], ["lang", "code", "n"])
+                owner = np.repeat(number[row : row + len(offsets) - 1], np.diff(offsets))
+                held.append(np.unique(owner * SYMBOLS**3 + strings(SYMBOL[data], offsets, SYMBOLS), return_counts=True))
+            if sum(len(keys) for keys, _ in held) > HELD:
+                held = [united()]
+                if len(held[0][0]) > HELD // 2:
+                    yield send()
+                    held = []
+        if held:
+            yield send()
 
     known = docs.select(F.col(lang_col).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where("lang is not null")
     rows = known.mapInArrow(count, "lang string, code long, n long").groupBy("lang", "code").agg(F.sum("n").alias("n")).toArrow()
@@ -175,16 +187,20 @@ def languages_report(spark, sf_dir: str) -> DataFrame:
 
 
 def with_known_language(spark, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents whose language can be told, unchanged; texts without a letter go.
+    """The documents whose language can be told, with a missing `lang` filled in; texts without a letter go.
 
-    If no document names its language, none can be learned, and every text with a letter stays.
+    If no document names its language, none can be learned: every text with a letter stays, without a `lang`.
     """
     shared = spark.sparkContext.broadcast(train_languages(docs.where(fold("doc_id", 4) != 2)))
+    at = docs.columns.index("lang")
 
     def keep(batches):
         for batch in batches:
-            texts = pa.compute.fill_null(batch.column("text"), "")
-            told = [name != UNKNOWN for name in shared.value.label(texts)[0]] if shared.value.names else with_letters(texts)
-            yield batch.filter(pa.array(told, pa.bool_()))
+            texts = pc.fill_null(batch.column("text"), "")
+            told = pa.array(with_letters(texts), pa.bool_())
+            if shared.value.names:
+                guess = pa.array(shared.value.label(texts)[0], pa.string())
+                batch = batch.set_column(at, "lang", pc.coalesce(batch.column("lang"), guess))
+            yield batch.filter(told)
 
     return docs.mapInArrow(keep, docs.schema)

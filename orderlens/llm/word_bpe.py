@@ -31,8 +31,8 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+")
 #: Words of more bytes are merged one by one with a heap.
 LONG = 48
-#: Distinct words that a process remembers.
-REMEMBERED = 1 << 20
+#: Distinct words that a process remembers, and their characters.
+REMEMBERED, CHARACTERS = 1 << 18, 1 << 24
 
 
 def byte_letters() -> list[str]:
@@ -151,6 +151,7 @@ class Encoder:
         self.number: defaultdict[str, int] = defaultdict()
         self.number.default_factory = self.number.__len__
         self.known, self.starts, self.ids = 0, np.zeros(1, np.int64), np.zeros(0, np.int32)
+        self.characters = 0
 
     def _learn(self) -> None:
         """Find the ids of the words that have got a number since the last call."""
@@ -180,10 +181,11 @@ class Encoder:
         self.ids = np.concatenate([self.ids, ids[np.argsort(owner, kind="stable")]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
         self.known = len(self.number)
+        self.characters += sum(map(len, fresh))
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """Token ids of each text."""
-        if len(self.number) > REMEMBERED:
+        if len(self.number) > REMEMBERED or self.characters > CHARACTERS:
             self._forget()
         words = [self.vocabulary.words(text) for text in texts]
         codes = np.fromiter((self.number[w] for part in words for w in part), np.int64)
@@ -218,13 +220,16 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int = 50_000)
 
     def count(batches):
         counts: Counter[str] = Counter()
+        size = 0
         send = lambda: pa.RecordBatch.from_arrays([pa.array([w for w, n in counts.items() if n > 1], pa.string()), pa.array([n for n in counts.values() if n > 1], pa.int64())], ["word", "n"])
         for batch in batches:
-            for text in batch.column(0):
-                counts.update(shared.value.words(text.as_py()))
-            if len(counts) > REMEMBERED:
-                yield send()
-                counts.clear()
+            for text in map(pa.StringScalar.as_py, batch.column(0)):
+                counts.update(shared.value.words(text))
+                size += len(text)
+                if len(counts) > REMEMBERED or size > 4 * CHARACTERS:
+                    yield send()
+                    counts.clear()
+                    size = 0
         yield send()
 
     totals = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))

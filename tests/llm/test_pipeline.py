@@ -39,6 +39,12 @@ def test_documents_without_any_language_stay(spark, tmp_path):
     assert sorted(r.doc_id for r in run(spark, f"{tmp_path}/unnamed").collect()) == [1, 4, 7]
 
 
+def test_missing_languages_are_filled_in(spark, tmp_path):
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "the dog", None), (4, "die Katze", None), (5, "?", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang for r in dict(STAGES)["language"](spark, docs, str(tmp_path)).collect()} == {1: "en", 2: "de", 3: "en", 4: "de"}
+
+
 def test_rows_that_share_an_id_are_judged_each(spark, tmp_path):
     made_up_tables(spark, str(tmp_path))
     item = " ".join(f"item{n}" for n in range(30))

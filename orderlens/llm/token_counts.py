@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections import defaultdict
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -25,8 +26,8 @@ START = "▁"
 WORD = re.compile(" +[^ ]*")
 #: An unknown character scores this much less than the worst piece.
 PENALTY = 10.0
-#: Distinct words that a process remembers.
-REMEMBERED = 1 << 20
+#: Distinct words that a process remembers, and their characters.
+REMEMBERED, CHARACTERS = 1 << 19, 1 << 24
 
 
 def read_pieces(model_file: str) -> list[tuple[str, float]]:
@@ -62,9 +63,11 @@ class Counter:
             self.matches.add_word(piece, (len(piece), score))
         self.matches.make_automaton()
         self.unknown = min((score for _, score in pieces), default=0.0) - PENALTY
-        self.number: defaultdict[str, int] = defaultdict()
-        self.number.default_factory = self.number.__len__
-        self.counts = np.zeros(0, np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
+        self.counts, self.characters = np.zeros(0, np.int64), 0
 
     def segment(self, text: str) -> list[int]:
         """Number of pieces up to each character of a text, from 0."""
@@ -75,28 +78,28 @@ class Counter:
                 found[end].append(match)
                 if match[0] == 1:
                     single[end] = True
-        score, count = [0.0] * (len(text) + 1), [0] * (len(text) + 1)
+        score, used = [0.0] * (len(text) + 1), [0] * (len(text) + 1)
         for end, ways in enumerate(found, 1):
             best, pieces = -float("inf"), 0
             for size, value in ways:  # longest first
                 value += score[end - size]
                 if value > best:
-                    best, pieces = value, count[end - size] + 1
+                    best, pieces = value, used[end - size] + 1
             if not single[end - 1] and score[end - 1] + self.unknown > best:
-                best, pieces = score[end - 1] + self.unknown, count[end - 1] + len(text[end - 1].encode())
-            score[end], count[end] = best, pieces
-        return count
+                best, pieces = score[end - 1] + self.unknown, used[end - 1] + len(text[end - 1].encode())
+            score[end], used[end] = best, pieces
+        return used
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Pieces of each text."""
-        if len(self.number) > REMEMBERED:
-            self.number.clear()
-            self.counts = np.zeros(0, np.int64)
+        if len(self.number) > REMEMBERED or self.characters > CHARACTERS:
+            self._forget()
         words = [words_of(text) for text in texts]
         codes = np.fromiter((self.number[w] for part in words for w in part), np.int64)
         fresh = list(self.number)[len(self.counts) :]
         if fresh:
             self.counts = np.concatenate([self.counts, [self.segment(START + w.replace(" ", START))[-1] for w in fresh]])
+            self.characters += sum(map(len, fresh))
         ends = np.concatenate([[0], np.cumsum([len(part) for part in words], dtype=np.int64)])
         total = np.concatenate([[0], np.cumsum(self.counts[codes])])
         return total[ends[1:]] - total[ends[:-1]]

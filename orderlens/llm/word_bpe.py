@@ -13,6 +13,7 @@ import os
 import tempfile
 import unicodedata
 from collections import Counter, defaultdict
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -148,8 +149,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: defaultdict[str, int] = defaultdict()
-        self.number.default_factory = self.number.__len__
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
         self.known, self.starts, self.ids = 0, np.zeros(1, np.int64), np.zeros(0, np.int32)
         self.characters = 0
 
@@ -197,7 +197,7 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(total[ends].astype(np.int32)), pa.array(ids))
 
 
-def slices(column: pa.Array, most: int = 1 << 22):
+def slices(column: pa.Array, most: int = 1 << 20):
     """Lists of texts of about `most` characters."""
     held, size = [], 0
     for text in column:
@@ -218,7 +218,7 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int = 50_000)
     """
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def count(batches):
+    def tally(batches):
         counts: Counter[str] = Counter()
         size = 0
         send = lambda: pa.RecordBatch.from_arrays([pa.array([w for w, n in counts.items() if n > 1], pa.string()), pa.array([n for n in counts.values() if n > 1], pa.int64())], ["word", "n"])
@@ -232,7 +232,7 @@ def build_lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int = 50_000)
                     size = 0
         yield send()
 
-    totals = texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    totals = texts.select("text").mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     words = [r.word for r in totals.where("word not like ' %'").orderBy(F.desc("n"), "word").limit(most).toLocalIterator()]
     ids, sizes = vocabulary.encode([w.encode() for w in words]) if words else (np.zeros(0, np.int32), [])
     ends = np.cumsum(sizes, dtype=np.int64)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.periods import last_month
 from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, synth, verify
 from orderlens.operators import profile
-from orderlens.plans import answers, history, open_orders, snapshots
+from orderlens.plans import answers, history, open_orders, promises, snapshots
 from orderlens.sources import catalog, sinks
 from orderlens.sources import tables as tables_io
 from orderlens.session import stored
@@ -512,3 +512,9 @@ def late_shipment_rate_by_lane_week(spark: SparkSession, folder: str, as_of=None
     """Late-flag share of shipped lines per lane and GI week over the last eight weeks."""
     ds = _ds(spark, folder)
     return history.late_shipment_rate_by_lane_week(ds["historical"], ds.as_of(as_of))
+
+
+def promise_open_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """When stock and scheduled receipts can cover each open line that is confirmed short."""
+    ds = _ds(spark, folder)
+    return promises.promise_open_orders(ds["shipments"], ds["atp_snapshot"], ds["inbound_schedule"], ds["dim_product"])

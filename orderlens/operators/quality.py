@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,46 +172,65 @@ def _with_references(fact: DataFrame, rules, tables: Mapping[str, DataFrame]) ->
     return fact, flags
 
 
+def _with_lookups(df: DataFrame, rules, tables: Mapping[str, DataFrame]) -> tuple[DataFrame, dict[str, Column]]:
+    """``df`` with the looked-up columns that its row rules need, and each rule's violation by name."""
+    frame = df
+    if any(r.name == "atp_cases_identity" for r in rules):
+        packs = tables["dim_product"].select(F.col("material").alias("_pack_material"),
+                                             F.col("case_pack_size").alias("_pack"))
+        packs = packs.groupBy("_pack_material").agg(F.max("_pack").alias("_pack"))
+        frame = frame.join(packs, frame["material"] == packs["_pack_material"], "left")
+    frame, flags = _with_references(frame, rules, tables)
+    broken = {}
+    for rule in rules:
+        if rule.references:
+            broken[rule.name] = reduce(Column.__or__, [F.col(flags[ref]).isNull() for ref in rule.references])
+        elif rule.violation:
+            broken[rule.name] = rule.violation()
+    return frame, broken
+
+
+def _mixed_groups(df: DataFrame, rule: Rule) -> DataFrame:
+    """The groups of a uniform rule with whether they hold more than one value, null counting as a value."""
+    value = F.coalesce(F.col(rule.uniform_column), F.lit("\u0000<null>"))
+    return df.groupBy(*rule.uniform_keys).agg((F.min(value) != F.max(value)).alias("_mixed"))
+
+
 def _table_report(table: str, df: DataFrame, rules, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
     row_rules = [r for r in rules if r.kind in ("row", "non_empty")]
     uniform_rules = [r for r in rules if r.kind == "uniform"]
     parts: list[DataFrame] = []
     if row_rules:
-        frame = df
-        if any(r.name == "atp_cases_identity" for r in row_rules):
-            packs = tables["dim_product"].select(F.col("material").alias("_pack_material"),
-                                                 F.col("case_pack_size").alias("_pack"))
-            packs = packs.groupBy("_pack_material").agg(F.max("_pack").alias("_pack"))
-            frame = frame.join(packs, frame["material"] == packs["_pack_material"], "left")
-        frame, flags = _with_references(frame, row_rules, tables)
-        measures = []
-        for rule in row_rules:
-            if rule.kind == "non_empty":
-                measures.append(F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0))
-                                .cast("bigint").alias(rule.name))
-            elif rule.references:
-                missing = None
-                for ref in rule.references:
-                    miss = F.col(flags[ref]).isNull()
-                    missing = miss if missing is None else (missing | miss)
-                measures.append(count_if(missing).cast("bigint").alias(rule.name))
-            else:
-                measures.append(count_if(rule.violation()).cast("bigint").alias(rule.name))
+        frame, broken = _with_lookups(df, row_rules, tables)
+        measures = [(F.when(F.count(F.lit(1)) == 0, F.lit(1)).otherwise(F.lit(0)) if rule.kind == "non_empty"
+                     else count_if(broken[rule.name])).cast("bigint").alias(rule.name) for rule in row_rules]
         agg = frame.agg(*measures)
         names = [r.name for r in row_rules]
         parts.append(agg.unpivot([], names, "check_name", "violations")
                      .select("check_name", F.lit(table).alias("table_name"), "violations"))
     for rule in uniform_rules:
-        sentinel = F.lit("\u0000<null>")
-        value = F.coalesce(F.col(rule.uniform_column), sentinel)
-        groups = (df.groupBy(*rule.uniform_keys)
-                  .agg((F.min(value) != F.max(value)).alias("_mixed")))
-        parts.append(groups.agg(count_if(F.col("_mixed")).cast("bigint").alias("violations"))
+        parts.append(_mixed_groups(df, rule).agg(count_if(F.col("_mixed")).cast("bigint").alias("violations"))
                      .select(F.lit(rule.name).alias("check_name"), F.lit(table).alias("table_name"),
                              "violations"))
     return parts
 
 
+def with_broken_checks(tables: Mapping[str, DataFrame], table: str) -> DataFrame:
+    """The rows of a table with ``broken_checks``: the names of the rules each breaks, ascending, joined by commas.
+
+    A clean row has the empty string. Every row of a group that breaks a uniform rule breaks it.
+    """
+    df, rules = tables[table], [r for r in RULES if r.table == table]
+    frame, broken = _with_lookups(df, [r for r in rules if r.kind == "row"], tables)
+    for i, rule in enumerate(r for r in rules if r.kind == "uniform"):
+        keys = {key: f"_group_{i}_{key}" for key in rule.uniform_keys}
+        mixed = _mixed_groups(df, rule).where("_mixed").withColumnsRenamed({**keys, "_mixed": f"_mixed_{i}"})
+        frame = frame.join(mixed, [frame[key].eqNullSafe(mixed[name]) for key, name in keys.items()], "left")
+        broken[rule.name] = F.col(f"_mixed_{i}").isNotNull()
+    names = F.concat_ws(",", *[F.when(broken[name], F.lit(name)) for name in sorted(broken)])
+    return frame.select(*[df[c] for c in df.columns], names.alias("broken_checks"))
+
+
 def run_checks(tables: Mapping[str, DataFrame], rules=RULES) -> DataFrame:
     """Evaluate ``rules`` over ``tables``: one row per rule that applies.
 

@@ -17,7 +17,7 @@ from orderlens.functions.periods import last_month
 from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, synth, verify
 from orderlens.operators import profile
 from orderlens.plans import answers, history, open_orders, promises, snapshots
-from orderlens.sources import catalog, sinks
+from orderlens.sources import catalog, quarantine, sinks
 from orderlens.sources import tables as tables_io
 from orderlens.session import stored
 from orderlens.sources.tables import Dataset
@@ -449,11 +449,7 @@ def load_tables(spark: SparkSession, folder: str) -> DataFrame:
 def export_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write a headed CSV copy of every table; one row per table with its row count."""
     target = output or sinks.default_output(spark, "csv")
-    tables = tables_io.read_tables(spark, folder)
-    sinks.write_csv(tables, target)
-    written = {name: tables_io.read_table(spark, f"{target.rstrip('/')}/{name}.csv", name, "csv")
-               for name in tables}
-    return sinks.table_sizes(written)
+    return sinks.table_sizes(spark, sinks.write_csv(tables_io.read_tables(spark, folder), target))
 
 
 def data_dictionary(spark: SparkSession, folder: str) -> DataFrame:
@@ -473,6 +469,31 @@ def publish_tables(spark: SparkSession, folder: str, namespace: str = "orderlens
     return catalog.publish_checked(spark, tables, namespace, partition_by=partition_by, parquet_copy=parquet_copy)
 
 
+def quarantine_bad_rows(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the dataset without the rows that break quality rules to ``output`` or a new folder, and those rows beside it."""
+    target = output or sinks.default_output(spark, "quarantine")
+    return quarantine.quarantine(spark, tables_io.read_tables(spark, folder), target)
+
+
+def publish_clean_tables(spark: SparkSession, folder: str, namespace: str = "orderlens", output: str | None = None,
+                         partition_by=None) -> DataFrame:
+    """Set aside the rows that break quality rules, then publish the rest like ``publish_tables``."""
+    target = output or sinks.default_output(spark, "quarantine")
+    quarantine_bad_rows(spark, folder, target)
+    return publish_tables(spark, f"{target}/clean", namespace, partition_by=partition_by)
+
+
+def verify_published_tables(spark: SparkSession, folder: str, namespace: str = "orderlens", output: str | None = None) -> DataFrame:
+    """Compare the tables in ``namespace`` with those of the folder.
+
+    A look at ten rows of each published table is written to ``output`` or a new folder, under the table's name.
+    """
+    target = output or sinks.default_output(spark, "preview")
+    for row in catalog.list_tables(spark, namespace).collect():
+        catalog.preview(spark, namespace, row.tableName).write.mode("overwrite").json(f"{target}/{row.tableName}")
+    return catalog.verify_published(spark, tables_io.read_tables(spark, folder), namespace)
+
+
 def answer_questions(spark: SparkSession, folder: str, output: str | None = None, namespace: str | None = None,
                      as_of=None) -> DataFrame:
     """Answer all 33 questions for one as-of date and write each answer as its own table."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.periods import last_month
 from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, synth, verify
 from orderlens.operators import profile
-from orderlens.plans import answers, history, open_orders, promises, snapshots
+from orderlens.plans import answers, history, lead_times, open_orders, promises, snapshots
 from orderlens.sources import catalog, quarantine, sinks
 from orderlens.sources import tables as tables_io
 from orderlens.session import stored
@@ -539,3 +539,10 @@ def promise_open_orders(spark: SparkSession, folder: str) -> DataFrame:
     """When stock and scheduled receipts can cover each open line that is confirmed short."""
     ds = _ds(spark, folder)
     return promises.promise_open_orders(ds["shipments"], ds["atp_snapshot"], ds["inbound_schedule"], ds["dim_product"])
+
+
+def estimate_lead_times(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Days from creation to shipping, estimated for every open line and tested on recent ones."""
+    ds = _ds(spark, folder)
+    return lead_times.estimate_lead_times(ds["historical"], ds["shipments"], ds["dim_customer"], ds["vulnerability"],
+                                          ds.as_of(as_of))

@@ -9,13 +9,13 @@ from the measured shuffle sizes, otherwise it shuffles both sides on the key.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions import codes, labels
 from orderlens.functions.periods import week_start
-from orderlens.operators import sampling
 from orderlens.operators.calendar import distribution_centers
 
 
@@ -456,69 +456,38 @@ ORDER BY p.domain, p.code
 """
 
 
-# ------------------------------------------------------------ unique names
-
-def _assign_names(names) -> list:
-    """One-by-one assignment over names in row order: the first free of name, name 2, name 3, ..."""
-    taken: set[str] = set()
-    out = []
-    for name in names:
-        if name is None:
-            out.append(None)
-            continue
-        k, candidate = 1, name
-        while candidate in taken:
-            k += 1
-            candidate = f"{name} {k}"
-        taken.add(candidate)
-        out.append(candidate)
-    return out
-
-
-def dedupe_names(df: DataFrame, name: str = "ship_to_nm", key: str = "ship_to_num") -> DataFrame:
-    """Unique names: the first use keeps the name, later uses get ' 2', ' 3', ...
-
-    Rows are taken in ``key`` order (as text, then the other columns). A
-    suffixed candidate can only collide with a name of the same family (the
-    name with trailing `` <n>`` parts removed), so families are solved
-    independently. A family holding a single stored name, the usual case, is
-    numbered by its rank in (key, other columns) order, computed from a global
-    index so a name shared by most rows is still spread over many tasks.
-    Only families that mix several stored names (``X`` and a real ``X 2``)
-    need the one-by-one assignment, done per family with ``applyInPandas``.
+#: Code columns of the order and allocation tables by domain.
+CODE_COLUMNS = {
+    "historical": tuple((domain, code) for domain, code, _ in DECODE_PAIRS),
+    "shipments": (("rejection", "Rj"), ("delivery_block", "DELIVERY_BLOCK_CD"), ("billing_block", "BILLING_BLOCK_CD"),
+                  ("credit_block", "CREDIT_BLOCK_CD")),
+    "allocation": (("allocation_reason", "KC"),),
+}
+
+
+def code_usage(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every code of the domains in ``CODE_COLUMNS`` with its meaning and the number of cells that hold exactly it.
+
+    Each table is read once, whatever its number of code columns. Codes that no cell holds have 0 uses; cells
+    with an unknown code count nowhere.
     """
-    rest = [c for c in df.columns if c not in (key, name)]
-    ordering = ([F.col(key).cast("string").asc_nulls_first(), F.col(name).asc_nulls_first()]
-                + [F.col(c).asc_nulls_first() for c in rest])
-    family = F.regexp_replace(F.col(name), r"( [0-9]+)+$", "")
-    with_family = df.withColumn("_family", family)
-    names_per_family = (with_family.groupBy(F.col("_family").alias("_fam"))
-                        .agg(F.count_distinct(name).alias("_names")))
-    keyed = (with_family.join(names_per_family, with_family["_family"].eqNullSafe(names_per_family["_fam"]), "left")
-             .drop("_fam"))
-    simple = keyed.where((F.col("_names") <= 1) | F.col(name).isNull()).drop("_family", "_names")
-    # Rank within a name without gathering the name in one task: a global index in
-    # (name, key, rest) order minus the name's first index.
-    indexed = sampling.index_rows(simple, [name, key, *rest], "_gidx")
-    firsts = indexed.groupBy(F.col(name).alias("_fname")).agg(F.min("_gidx").alias("_first"))
-    ranked = indexed.join(firsts, indexed[name].eqNullSafe(firsts["_fname"]), "left")
-    simple_out = (ranked.withColumn("_k", F.col("_gidx") - F.col("_first") + 1)
-                  .select(F.col(key).cast("string").alias("ship_to_num"), F.col(name).alias("ship_to_nm"),
-                          F.when(F.col(name).isNull(), F.lit(None).cast("string"))
-                          .when(F.col("_k") == 1, F.col(name))
-                          .otherwise(F.concat(F.col(name), F.lit(" "), F.col("_k").cast("string")))
-                          .alias("unique_name")))
-    mixed = (keyed.where((F.col("_names") > 1) & F.col(name).isNotNull())
-             .withColumn("_order", F.row_number().over(Window.partitionBy("_family").orderBy(*ordering)))
-             .select("_family", "_order", F.col(key).cast("string").alias("ship_to_num"),
-                     F.col(name).alias("ship_to_nm")))
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_order")
-        return pd.DataFrame({"ship_to_num": pdf["ship_to_num"].to_numpy(),
-                             "ship_to_nm": pdf["ship_to_nm"].to_numpy(),
-                             "unique_name": _assign_names(pdf["ship_to_nm"].tolist())})
-
-    mixed_out = mixed.groupBy("_family").applyInPandas(
-        solve, "ship_to_num string, ship_to_nm string, unique_name string")
-    return simple_out.unionByName(mixed_out)
+    spark, counts = tables["historical"].sparkSession, None
+    for name, columns in CODE_COLUMNS.items():
+        cells = F.array(*[F.struct(F.lit(domain).alias("domain"), F.col(column).alias("code")) for domain, column in columns])
+        part = tables[name].select(F.explode(cells).alias("cell")).groupBy("cell.domain", "cell.code").agg(F.count("*").alias("uses"))
+        counts = part if counts is None else counts.unionByName(part)
+    domains = {domain for columns in CODE_COLUMNS.values() for domain, _ in columns}
+    return (codes.code_table(spark).where(F.col("domain").isin(*domains)).join(counts, ["domain", "code"], "left")
+            .groupBy("domain", "code", "meaning").agg(F.coalesce(F.sum("uses"), F.lit(0)).alias("uses"))
+            .orderBy("domain", "code"))
+
+
+CODE_USAGE_SQL = f"""
+WITH cells AS ({" UNION ALL ".join(f"SELECT '{domain}' AS domain, {column} AS code FROM {name}"
+                                   for name, columns in CODE_COLUMNS.items() for domain, column in columns)})
+SELECT ct.domain, ct.code, ct.meaning, count(c.code) AS uses
+FROM {_code_values_sql()} LEFT JOIN cells c ON c.domain = ct.domain AND c.code = ct.code
+WHERE ct.domain IN (SELECT domain FROM cells)
+GROUP BY ct.domain, ct.code, ct.meaning
+ORDER BY ct.domain, ct.code
+"""

@@ -38,3 +38,9 @@ def distinct_per_group(df: DataFrame, keys, col: str, out: str = "distinct_value
         part = F.col(k).eqNullSafe(F.col(f"_group_{i}"))
         cond = part if cond is None else cond & part
     return df.join(counts, cond, "left").drop(*[f"_group_{i}" for i in range(len(keys))])
+
+
+def row_code(df: DataFrame) -> Column:
+    """128 bits that equal rows share: two hashes of all columns by name, nulls marked, in opposite order."""
+    columns = [part for name in sorted(df.columns) for part in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
+    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *reversed(columns)).alias("b"))

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import bands, codes, draws
+from orderlens.operators.frames import row_code
+from orderlens.operators.running import repeat_rows
 from orderlens.session import stored
 
 SAMPLE_BUCKETS = 1 << 20
@@ -45,39 +47,6 @@ def dense_index(df: DataFrame, order_cols, name: str = "_idx", partitions: int |
             .drop("_pid", "_off"))
 
 
-def index_rows(df: DataFrame, order_cols, name: str = "_idx", chunk: int = 1 << 20,
-               partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 0..n−1 in (order columns, other columns) order, splitting groups of copies.
-
-    Identical rows are first counted (a partial-then-final aggregate, so a
-    row repeated a million times is one row with a count). The distinct rows
-    are indexed like ``dense_index`` with their counts as weights, and each
-    is expanded back into its copies in chunks of at most ``chunk`` rows that
-    are spread over tasks before the copies are generated, so no task ever
-    holds a whole group of copies.
-    """
-    cols = list(df.columns)
-    order = list(order_cols) + [c for c in cols if c not in order_cols]
-    full = [F.col(c).asc_nulls_first() for c in order]
-    parts = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = stored(distinct.repartitionByRange(parts, *[F.col(c) for c in order])
-                    .withColumn("_pid", F.spark_partition_id()))
-    totals = ranged.groupBy("_pid").agg(F.sum("_n").alias("_pn"))
-    offsets = totals.select("_pid", F.coalesce(
-        F.sum("_pn").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_off"))
-    before = F.coalesce(F.sum("_n").over(Window.partitionBy("_pid").orderBy(*full)
-                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = ranged.join(F.broadcast(offsets), "_pid").withColumn("_start", F.col("_off") + before)
-    pieces = (starts.withColumn("_c", F.explode(F.sequence(F.lit(0), F.ceil(F.col("_n") / chunk).cast("int") - 1)))
-              .withColumn("_cs", F.col("_start") + F.col("_c") * chunk)
-              .withColumn("_cl", F.least(F.lit(chunk).cast("bigint"), F.col("_n") - F.col("_c") * chunk))
-              .repartition(parts, "_cs"))
-    return (pieces.withColumn("_j", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_cl") - 1)))
-            .select(*cols, (F.col("_cs") + F.col("_j")).cast("bigint").alias(name)))
-
-
 def with_row_key(df: DataFrame, name: str = "_row_key", chunk: int = 1 << 20) -> DataFrame:
     """Key each row by its values and its number among equal rows, so repeated rows get distinct keys.
 
@@ -181,18 +150,21 @@ def sample_exact(df: DataFrame, seed: int, k: int | None = None, fraction: float
                  by=None, buckets: int = SAMPLE_BUCKETS) -> DataFrame:
     """Exactly min(k, n) rows without replacement, overall or per group of ``by``.
 
-    Two passes: one counts rows per uniform bucket, the other keeps only rows
-    at or below their group's boundary bucket and ranks them within their
-    bucket, so only the sample itself (plus part of one bucket) is shuffled.
+    Equal rows are counted under a short code first, and each copy gets a draw of its own, so a row on a third of
+    the table makes up about a third of the sample. Codes are ranked by buckets like the rows of ``flag_exact``;
+    only the rows of drawn codes are then read in full, each once, and repeated as often as drawn.
     """
     by = list(by or [])
-    cols = list(df.columns)
-    ranked, edges = _boundaries(df, seed, k, fraction, by, None, buckets, "sample")
+    coded = df.withColumn("_code", row_code(df))
+    copies = repeat_rows(coded.groupBy("_code", *by).agg(F.count("*").alias("_copies")), "_copies", "_copy")
+    ranked, edges = _boundaries(copies, seed, k, fraction, by, None, buckets, "sample")
     kept = _attach_edges(ranked, edges, by).where(F.col("_b") <= F.col("_edge"))
-    pos = _edge_rank(cols, by)
-    return (kept.withColumn("_pos", pos)
-            .where((F.col("_b") < F.col("_edge")) | (F.col("_pos") <= F.col("_rest")))
-            .select(*cols))
+    drawn = (kept.withColumn("_pos", _edge_rank(copies.columns, by))
+             .where((F.col("_b") < F.col("_edge")) | (F.col("_pos") <= F.col("_rest")))
+             .groupBy("_code").agg(F.count("*").alias("_times")))
+    rows = (coded.join(drawn, "_code").groupBy("_code")
+            .agg(F.any_value(F.struct(*df.columns)).alias("_row"), F.any_value("_times").alias("_times")))
+    return repeat_rows(rows, "_times").select("_row.*")
 
 
 def expand_hierarchy(parents: DataFrame, key: str, name: str, n=3, seed: int = 0, max_draw: int = 9,

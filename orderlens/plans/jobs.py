@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.periods import last_month
-from orderlens.operators import calendar, enrich, inject, quality, risk, sampling, synth, verify
+from orderlens.operators import calendar, enrich, inject, names, quality, risk, sampling, synth, verify
 from orderlens.operators import profile
 from orderlens.plans import answers, history, lead_times, open_orders, promises, snapshots
 from orderlens.sources import catalog, quarantine, sinks
@@ -286,7 +286,7 @@ def decode_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_names(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.dedupe_names(_ds(spark, folder)["dim_customer"])
+    return names.dedupe_names(_ds(spark, folder)["dim_customer"])
 
 
 def latest_risk_per_material(spark: SparkSession, folder: str) -> DataFrame:
@@ -546,3 +546,14 @@ def estimate_lead_times(spark: SparkSession, folder: str, as_of=None) -> DataFra
     ds = _ds(spark, folder)
     return lead_times.estimate_lead_times(ds["historical"], ds["shipments"], ds["dim_customer"], ds["vulnerability"],
                                           ds.as_of(as_of))
+
+
+def open_orders_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Open order value per key customer, shipping week and supply status."""
+    ds = _ds(spark, folder)
+    return open_orders.open_orders_at_risk(ds["shipments"], ds["vulnerability"])
+
+
+def code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every business code with its meaning and its uses in the order and allocation tables."""
+    return enrich.code_usage(_ds(spark, folder))

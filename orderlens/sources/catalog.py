@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import profile, quality
+from orderlens.operators.frames import row_code
 from orderlens.sources.sinks import counted, write_parquet
 
 
@@ -109,12 +110,6 @@ def preview(spark: SparkSession, namespace: str, table: str, n: int = 10) -> Dat
     return spark.table(f"`{namespace}`.`{table}`").limit(n)
 
 
-def _row_code(df: DataFrame) -> Column:
-    """128 bits that equal rows share: two hashes of all columns by name, nulls marked, in opposite order."""
-    columns = [part for name in sorted(df.columns) for part in (F.col(f"`{name}`"), F.col(f"`{name}`").isNull())]
-    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *reversed(columns)).alias("b"))
-
-
 def compare_tables(source: DataFrame, published: DataFrame) -> DataFrame:
     """One row: source_rows, published_rows, missing_rows (the source has them more often) and extra_rows.
 
@@ -125,7 +120,7 @@ def compare_tables(source: DataFrame, published: DataFrame) -> DataFrame:
     sides = []
     for df, side in ((source, "source"), (published, "published")):
         kind = F.lit(str(sorted(df.dtypes)))
-        sides.append(df.select(F.struct(kind.alias("kind"), _row_code(df).alias("row")).alias("row"), F.lit(side).alias("side")))
+        sides.append(df.select(F.struct(kind.alias("kind"), row_code(df).alias("row")).alias("row"), F.lit(side).alias("side")))
     count_of = lambda side: F.count_if(F.col("side") == side)
     both = sides[0].unionByName(sides[1]).groupBy("row").agg(count_of("source").alias("source"), count_of("published").alias("published"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))

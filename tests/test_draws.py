@@ -178,14 +178,9 @@ def test_sample_keeps_the_null_group(spark):
     assert sampling.flag_exact(df, 1, k=5, by=["g"]).where("_picked").count() == 10
 
 
-def test_index_rows_splits_copies(spark):
-    # made-up rows for the test: one row repeated 5,000 times among distinct ones
-    rows = [("hot", 1.0)] * 5000 + [(f"r{i}", float(i)) for i in range(300)] + [(None, None)] * 3
-    df = spark.createDataFrame(rows, "m string, q double").repartition(5)
-    out = sampling.index_rows(df, ["m"], "pos", chunk=700, partitions=6).collect()
-    assert sorted(r.pos for r in out) == list(range(len(rows)))
-    assert sorted(((r.m, r.q) for r in out), key=repr) == sorted(rows, key=repr)
-    hot = sorted(r.pos for r in out if r.m == "hot")
-    assert hot == list(range(hot[0], hot[0] + 5000))
-    ordered = [r.m for r in sorted(out, key=lambda r: r.pos)]
-    assert ordered[:3] == [None, None, None]
+def test_copies_are_sampled_by_their_share(spark):
+    # made-up rows for the test: one row repeated a million times beside half as many distinct ones
+    df = spark.range(500_000).selectExpr("cast(id as string) as m").unionAll(spark.range(1_000_000).selectExpr("'hot' as m"))
+    got = sampling.sample_exact(df, 3, k=3000).groupBy((F.col("m") == "hot").alias("hot")).count().collect()
+    sizes = {r.hot: r["count"] for r in got}
+    assert sum(sizes.values()) == 3000 and 1850 < sizes[True] < 2150

@@ -7,7 +7,7 @@ import pytest
 from compare_util import assert_same
 from orderlens.functions import labels
 from orderlens.operators import calendar, enrich, risk
-from orderlens.plans import jobs
+from orderlens.plans import jobs, open_orders
 
 CASES = [
     (jobs.daily_calendar, calendar.DAILY_CALENDAR_SQL, True),
@@ -24,6 +24,8 @@ CASES = [
     (jobs.allocation_measures, enrich.ALLOCATION_MEASURES_SQL, False),
     (jobs.denormalize_open_lines, enrich.DENORMALIZE_OPEN_LINES_SQL, False),
     (jobs.decode_check, enrich.DECODE_CHECK_SQL, True),
+    (jobs.code_table, enrich.CODE_USAGE_SQL, True),
+    (jobs.open_orders_at_risk, open_orders.OPEN_ORDERS_AT_RISK_SQL, False),
     (jobs.latest_risk_per_material, enrich.LATEST_RISK_PER_MATERIAL_SQL, False),
     (jobs.project_horizon, risk.PROJECT_HORIZON_SQL, False),
 ]
@@ -50,24 +52,10 @@ def test_forward_weeks_zero_gives_no_rows(spark, sf0001):
     assert jobs.forward_week_grid(spark, sf0001, weeks=0).count() == 0
 
 
-def test_dedupe_three_equal_names(spark):
-    df = spark.createDataFrame([("3", "X"), ("1", "X"), ("2", "X"), ("4", None)], "ship_to_num string, ship_to_nm string")
-    got = {r.ship_to_num: r.unique_name for r in enrich.dedupe_names(df).collect()}
-    assert got == {"1": "X", "2": "X 2", "3": "X 3", "4": None}
-
-
-def test_dedupe_respects_real_suffixed_names(spark):
-    # rows in order: "X 2", "X", "X" -> the third row cannot take "X 2"
-    df = spark.createDataFrame([("1", "X 2"), ("2", "X"), ("3", "X"), ("4", "Y")],
-                               "ship_to_num string, ship_to_nm string")
-    got = {r.ship_to_num: r.unique_name for r in enrich.dedupe_names(df).collect()}
-    assert got == {"1": "X 2", "2": "X", "3": "X 3", "4": "Y"}
-
-
-def test_dedupe_matches_one_by_one_assignment(spark, sf001):
-    out = jobs.dedupe_names(spark, sf001).collect()
-    rows = sorted((r.ship_to_num, r.ship_to_nm) for r in spark.read.parquet(f"{sf001}/dim_customer.parquet")
-                  .select("ship_to_num", "ship_to_nm").collect())
-    expected = dict(zip([r[0] for r in rows], enrich._assign_names([r[1] for r in rows])))
-    assert len(out) == len(rows)
-    assert {r.ship_to_num: r.unique_name for r in out} == expected
+def test_unused_codes_are_listed(spark):
+    schemas = {"historical": "CUT_RSN_PRIM_CD CUT_RSN_SECO_CD CANCELLED_RSN_CD RJCTN_RSN_PRIM_CD RJCTN_RSN_SECO_CD ORDR_TYPE_CD DELV_HDR_BLK_CD",
+               "shipments": "Rj DELIVERY_BLOCK_CD BILLING_BLOCK_CD CREDIT_BLOCK_CD", "allocation": "KC"}
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in columns.split())) for name, columns in schemas.items()}
+    tables["shipments"] = spark.createDataFrame([("ZA", "01", None, "C9"), ("ZA", "za", None, None)], tables["shipments"].schema)
+    got = {(r.domain, r.code): r.uses for r in enrich.code_usage(tables).collect()}
+    assert len(got) == 26 and {k: n for k, n in got.items() if n} == {("rejection", "ZA"): 2, ("delivery_block", "01"): 1}

@@ -6,6 +6,8 @@ repeat benchmark items go, personal data is replaced by its kind, and what is le
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,13 +19,30 @@ from orderlens.llm.personal_data import without_personal_data
 from orderlens.llm.tables import shared_folder
 from orderlens.llm.word_bpe import with_tokens
 
+#: Bytes of texts sent to a Python worker at once, and back.
+BATCH_BYTES = 2 << 20
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """The stage, with batches bounded by their bytes: ten thousand long texts at once would fill a worker's memory."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return bounded
+
+
 #: (name, function of (spark, docs, folder with the other tables)); all but the last return documents.
 STAGES = [
-    ("language", with_known_language),
-    ("near_duplicates", one_of_each_group),
-    ("benchmarks", without_benchmark_texts),
-    ("personal_data", without_personal_data),
-    ("tokens", with_tokens),
+    ("language", in_small_batches(with_known_language)),
+    ("near_duplicates", in_small_batches(one_of_each_group)),
+    ("benchmarks", in_small_batches(without_benchmark_texts)),
+    ("personal_data", in_small_batches(without_personal_data)),
+    ("tokens", in_small_batches(with_tokens)),
 ]
 
 

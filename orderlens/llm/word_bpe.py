@@ -13,7 +13,7 @@ import os
 import tempfile
 import unicodedata
 from collections import Counter, defaultdict
-from itertools import count
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,8 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L
 LONG = 48
 #: Distinct words that a process remembers, and their characters.
 REMEMBERED, CHARACTERS = 1 << 18, 1 << 24
+#: Distinct words whose ids are found at once.
+TOGETHER = 1 << 13
 
 
 def byte_letters() -> list[str]:
@@ -155,9 +157,11 @@ class Encoder:
 
     def _learn(self) -> None:
         """Find the ids of the words that have got a number since the last call."""
-        fresh = list(self.number)[self.known :]
-        if not fresh:
-            return
+        fresh = list(islice(self.number, self.known, None))
+        for first in range(0, len(fresh), TOGETHER):
+            self._find(fresh[first : first + TOGETHER])
+
+    def _find(self, fresh: list[str]) -> None:
         raw = [w.encode() for w in fresh]
         sizes, found = np.zeros(len(raw), np.int64), np.full(len(raw), -1)
         parts: list[tuple[np.ndarray, np.ndarray]] = []
@@ -180,7 +184,7 @@ class Encoder:
         owner, ids = (np.concatenate(c) for c in zip(*parts))
         self.ids = np.concatenate([self.ids, ids[np.argsort(owner, kind="stable")]])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.known = len(self.number)
+        self.known += len(fresh)
         self.characters += sum(map(len, fresh))
 
     def encode(self, texts: list[str]) -> pa.ListArray:

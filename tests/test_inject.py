@@ -92,3 +92,16 @@ def test_empty_target_changes_nothing(spark, sf001):
     hist = Dataset(spark, sf001)["historical"]
     out, keys = inject.inject_fill_drop(hist, Dataset(spark, sf001)["dim_location"], dt.date(2030, 1, 15), SEED)
     assert keys == {} and out is hist
+
+
+def test_over_allocation_takes_an_existing_pair(spark):
+    allocation = spark.createDataFrame([("p", "g"), ("q", "h"), (None, "g")], "PARENT_CODE string, CUSTOMER_GROUP string").selectExpr(
+        "*", "date'2026-03-18' as CALENDAR_DT", "'AM' as PERIOD", "cast(null as string) as ALLOC_STATUS", "cast(null as string) as KC", "cast(null as string) as KC_DESC",
+        "50D as ALLOCATED_QTY", "1D as ORDERED_QTY", "49D as REMAINING_QTY", "2D as PCT_CONSUMED")
+    history = spark.createDataFrame([], "MATERIAL string, CUST_SEG_CD string")
+    products = spark.createDataFrame([("m", "p")], "material string, material_parent_cd string")
+    for seed in range(6):
+        keys = inject.inject_over_allocation(allocation, history, products, seed)[2]
+        assert tuple(keys.values()) in {("p", "g"), ("q", "h")}
+    alloc, _, keys = inject.inject_over_allocation(allocation, history, products, 1, parent="p", group="h")
+    assert keys == {} and alloc.where("ALLOC_STATUS is not null").isEmpty()

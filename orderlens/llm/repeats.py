@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ CROWD = 1500
 CROWDED_MOST = 1 << 20
 #: Runs that a task holds before it collapses and sends them.
 HELD = 1 << 21
+#: Bytes from which a word is told apart by a digest.
+LONG_WORD = 256
 
 
 @dataclass(frozen=True)
@@ -65,13 +68,18 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def word_codes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hash of each word."""
+    """64-bit hash of each word.
+
+    Sums modulo 2**64 can't tell some long words apart, so those of LONG_WORD bytes or more get a digest.
+    """
     codes, at = np.empty(len(begins), np.uint64), 0
     while at < len(begins):
         to = max(at + 1, int(np.searchsorted(ends, begins[at] + anchors.PIECE, "right")))
         prefix = anchors.Prefix(anchors.BYTE_CODE[data[begins[at] : ends[to - 1]]])
         codes[at:to] = prefix.spans(begins[at:to] - begins[at], ends[at:to] - begins[at])
         at = to
+    for word in np.flatnonzero(ends - begins >= LONG_WORD):
+        codes[word] = int.from_bytes(blake2b(data[begins[word] : ends[word]].tobytes(), digest_size=8).digest(), "little")
     return codes
 
 

@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.anchors import BYTE_CODE, Prefix
 from orderlens.llm.language_id import fold
 from orderlens.llm.repeats import word_bounds
-from orderlens.llm.tables import id_or_null, keyed_texts, text_buffers
+from orderlens.llm.tables import id_or_null, keyed_texts, stored, text_buffers
 
 #: Letters and digits in lower case, non-ASCII bytes as they are, everything else a space.
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
@@ -68,53 +69,37 @@ class Classifier:
         return 1 / (1 + np.exp(-np.clip(logit, -50, 50)))
 
 
-def sample_features(texts: list[str], known: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, feature) of each text's distinct features, or only of the sorted known ones; 100 texts at a time."""
-    parts = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
-    for first in range(0, len(texts), 100):
-        raw = [t.encode() for t in texts[first : first + 100]]
-        offsets = np.concatenate([[0], np.cumsum([len(t) for t in raw], dtype=np.int64)])
-        rows, found = text_features(np.frombuffer(b"".join(raw), np.uint8), offsets)
-        if known is not None:
-            own = known[np.minimum(np.searchsorted(known, found), len(known) - 1)] == found if len(known) else np.zeros(len(found), bool)
-            rows, found = rows[own], found[own]
-        rows, found = distinct_pairs(rows, found)
-        parts.append((rows + first, found))
-    rows, found = zip(*parts)
-    return np.concatenate(rows), np.concatenate(found)
+@dataclass(frozen=True)
+class Sample:
+    """Texts to learn from: how many, and (text, index) of the features each holds."""
+
+    size: int
+    texts: np.ndarray
+    at: np.ndarray
 
 
 def fit_positive_unlabelled(
-    positive: list[str], unlabelled: list[str], prior: float, steps: int = 400, rate: float = 0.1, least: int = 5, decay: float = 1e-3
+    features: np.ndarray, positive: Sample, unlabelled: Sample, prior: float, steps: int = 400, rate: float = 0.1, decay: float = 1e-3
 ) -> Classifier:
     """Minimise the non-negative risk  prior * R+(positive) + max(0, R-(unlabelled) - prior * R-(positive)).
 
-    The sigmoid loss is used, over features found in `least` or more positive texts at three times the
-    rate of the unlabelled ones. Full-batch Adam; when the corrected negative risk falls below zero, its
-    gradient is reversed, which undoes overfitting to the positives.
+    The sigmoid loss and full-batch Adam are used; when the corrected negative risk falls below zero, its
+    gradient is reversed, which undoes overfitting to the positives. Without features the prior alone is the score.
     """
-    n_pos, n_unl = len(positive), len(unlabelled)
-    features, counts = np.unique(sample_features(positive)[1], return_counts=True)
-    features, counts = features[counts >= least], counts[counts >= least]
-    found = sample_features(unlabelled, features)
-    others = np.bincount(np.searchsorted(features, found[1]), minlength=len(features))
-    features = features[counts / max(n_pos, 1) > 3 * (others + 1) / max(n_unl, 1)]
     if not len(features):
         return Classifier(features, np.zeros(0), float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -1.0)
-    hits = [(rows, np.searchsorted(features, f)) for rows, f in (sample_features(texts, features) for texts in (positive, unlabelled))]
     values, first, second = np.zeros(len(features) + 1), np.zeros(len(features) + 1), np.zeros(len(features) + 1)
     values[-1] = -1.0
 
-    def risk(side: int, label: int) -> tuple[float, np.ndarray]:
+    def risk(side: Sample, label: int) -> tuple[float, np.ndarray]:
         """Mean sigmoid loss of the texts under one label, and its gradient."""
-        (rows, at), size = hits[side], (n_pos, n_unl)[side]
-        logit = values[-1] + np.bincount(rows, values[at], size)
+        logit = values[-1] + np.bincount(side.texts, values[side.at], side.size)
         loss = 1 / (1 + np.exp(np.clip(label * logit, -50, 50)))
-        slope = -label * loss * (1 - loss) / max(size, 1)
-        return float(loss.mean()) if size else 0.0, np.append(np.bincount(at, slope[rows], len(features)), slope.sum())
+        slope = -label * loss * (1 - loss) / max(side.size, 1)
+        return float(loss.mean()) if side.size else 0.0, np.append(np.bincount(side.at, slope[side.texts], len(features)), slope.sum())
 
     for step in range(1, steps + 1):
-        (_, up), (wrong, down), (hidden, away) = risk(0, 1), risk(0, -1), risk(1, -1)
+        (_, up), (wrong, down), (hidden, away) = risk(positive, 1), risk(positive, -1), risk(unlabelled, -1)
         if hidden - prior * wrong >= 0:
             gradient = prior * up + away - prior * down
         else:
@@ -126,19 +111,56 @@ def fit_positive_unlabelled(
     return Classifier(features, values[:-1].copy(), float(values[-1]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = 2500, longest: int = 10_000) -> Classifier:
-    """Fit the classifier on at most `most` toxic and twice as many arbitrary texts, up to `longest` characters each.
+def drawn_ids(ids: DataFrame, most: int) -> DataFrame:
+    """`most` of the distinct ids, or all if there are fewer: those that hash lowest, so each run draws the same.
+
+    A limit on the hash that leaves about twice as many goes first, so each task sends only its share.
+    """
+    share = min(1.0, (2 * most + 50) / max(1, ids.agg(F.approx_count_distinct("id")).first()[0]))
+    low = ids.where(F.xxhash64("id") <= int(share * ((1 << 64) - 4096)) - (1 << 63)) if share < 1 else ids
+    return low.distinct().orderBy(F.xxhash64("id"), "id").limit(most)
+
+
+def distinct_features(batches):
+    """(id, feature) for every distinct feature of every text (id, text)."""
+    for batch in batches:
+        for row, data, offsets in text_buffers(batch.column(1)):
+            rows, found = distinct_pairs(*text_features(data, offsets))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + row)), pa.array(found.view(np.int64))], ["id", "feature"])
+
+
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most: int = 2500, least: int = 5
+) -> Classifier:
+    """Fit the classifier on the whole texts of at most `most` toxic and twice as many arbitrary ids.
 
-    The rows with the smallest hashed ids are taken, so the choice is the same on every run. Labels other
-    than 1 serve only to estimate the share of toxic texts.
+    Features are those found in `least` or more toxic texts at three times the rate of the arbitrary ones.
+    They are extracted and counted in tasks; only which text holds which of them reaches the driver. Labels
+    other than 1 serve only to estimate the share of toxic texts. Rows without an id or text aren't learned
+    from; of several texts with one id the first in order is.
     """
-    labels = labels.select(F.col(id_col).alias("label_id"), F.col(label_col).alias("label")).where("label is not null and label_id is not null")
-    shares = labels.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0]
-    texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.substring(text_col, 1, longest).alias("text"))
-    first = lambda df, n: [r.text for r in df.orderBy(F.xxhash64("id"), "id").limit(n).toLocalIterator()]
-    toxic = labels.where("label = 1").select("label_id").distinct().orderBy(F.xxhash64("label_id"), "label_id").limit(most)
-    positive = [r.text for r in texts.join(F.broadcast(toxic), F.col("id") == F.col("label_id"), "left_semi").limit(most).toLocalIterator()]
-    return fit_positive_unlabelled(positive, first(texts, 2 * most), float(shares or 0.0))
+    labels = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label")).where("label is not null and id is not null")
+    prior = float(labels.agg(F.avg((F.col("label") == 1).cast("double"))).first()[0] or 0.0)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    toxic = drawn_ids(labels.where("label = 1").select("id"), most).withColumn("toxic", F.lit(True))
+    drawn = stored(toxic.unionByName(drawn_ids(texts.select("id").where("id is not null"), 2 * most).withColumn("toxic", F.lit(False))))
+    chosen = texts.where("text is not null").join(F.broadcast(drawn.select("id").distinct()), "id", "left_semi")
+    chosen = stored(chosen.groupBy("id").agg(F.min("text").alias("text")))
+    drawn = drawn.join(F.broadcast(chosen.select("id")), "id")
+    ids = {side: np.sort(np.array([r.id for r in drawn.collect() if r.toxic == side], np.int64)) for side in (True, False)}
+
+    found = stored(chosen.mapInArrow(distinct_features, "id long, feature long")).join(F.broadcast(drawn), "id")
+    counts = found.groupBy("feature").agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("others"))
+    rates = (F.col("toxic") * max(len(ids[False]), 1), 3 * (F.col("others") + 1) * len(ids[True]))
+    telling = stored(counts.where((F.col("toxic") >= least) & (rates[0] > rates[1])).select("feature"))
+    features = np.sort(telling.toArrow().column(0).to_numpy().view(np.uint64))
+    held = found.join(telling, "feature").select("toxic", "id", "feature").toArrow()
+
+    def sample(side: bool) -> Sample:
+        rows = held.filter(pa.compute.equal(held.column("toxic"), side))
+        return Sample(len(ids[side]), np.searchsorted(ids[side], rows.column("id").to_numpy()), np.searchsorted(features, rows.column("feature").to_numpy().view(np.uint64)))
+
+    return fit_positive_unlabelled(features, sample(True), sample(False), prior)
 
 
 def score_toxicity(docs: DataFrame, model: Classifier, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -4,9 +4,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.llm.language_id import code_lengths, identify_languages, languages_report, strings, train_languages
-from orderlens.llm.toxicity import fit_positive_unlabelled, score_toxicity, toxicity_report
+from orderlens.llm.toxicity import drawn_ids, score_toxicity, toxicity_report, train_toxicity
 
 
 @pytest.fixture(scope="session")
@@ -49,7 +50,28 @@ def test_odd_rows(spark):
     assert [x for x in got if x[0] != 7] == [(0, "en"), (1, "en"), (1, "en"), (2, "de"), (3, "und"), (5, "und"), (6, "und")]
     assert dict(got)[7] != "und"
     assert {r.lang for r in identify_languages(docs, train_languages(docs.limit(0))).collect()} == {"und"}
-    model = fit_positive_unlabelled(["you idiot"] * 5, ["hello there", "good day"] * 20 + ["you idiot"], 0.05)
+    insults = spark.createDataFrame([(n, "you idiot" if n < 5 else "hello there") for n in range(100)], "doc_id long, text string")
+    model = train_toxicity(insults, insults.select("doc_id", (F.col("doc_id") < 5).cast("int").alias("toxic")))
+    assert len(model.features)
     scores = score_toxicity(docs, model)
     assert scores.count() == len(rows) and scores.where("score between 0 and 1").count() == len(rows)
-    assert score_toxicity(docs.limit(0), fit_positive_unlabelled([], [], 0.0)).count() == 0
+    nothing = train_toxicity(insults.limit(0), insults.limit(0).withColumn("toxic", F.lit(1)))
+    assert not len(nothing.features) and score_toxicity(docs.limit(0), nothing).count() == 0
+
+
+def test_toxic_words_late_in_long_texts_are_learned(spark):
+    # Invented texts: every toxic one holds its only telling word after 60,000 characters.
+    rows = [(n, "a calm word " * 5000 + ("vermin" if n % 10 == 0 else "garden")) for n in range(200)]
+    odd = [(0, rows[0][1]), (None, "vermin"), (None, None), (7, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string")
+    labels = spark.createDataFrame([(n, int(n % 10 == 0)) for n in range(200)] + [(0, 1), (3, None), (999, 1)], "doc_id long, toxic int")
+    scores = {r.id: r.score for r in score_toxicity(docs, train_toxicity(docs, labels)).where("id is not null").collect()}
+    toxic = [scores[n] for n in range(0, 200, 10)]
+    assert min(toxic) >= 0.5 > max(score for n, score in scores.items() if n % 10)
+
+
+def test_drawn_ids_are_exact_and_repeatable(spark):
+    ids = spark.range(20_000).union(spark.range(5_000))
+    drawn = {r.id for r in drawn_ids(ids, 100).collect()}
+    assert len(drawn) == 100 and drawn == {r.id for r in drawn_ids(ids.repartition(7), 100).collect()}
+    assert drawn_ids(spark.range(30), 100).count() == 30

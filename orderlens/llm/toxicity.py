@@ -24,6 +24,8 @@ from orderlens.llm.tables import id_or_null, keyed_texts, stored, text_buffers
 LETTERS = np.array([b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint8)
 #: A feature is a word or its first so many bytes.
 STARTS = (4, 5, 0)
+#: Bytes of text whose features a worker holds at once; a longer text is taken whole.
+SLICE = 1 << 19
 
 
 def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -124,7 +126,7 @@ def drawn_ids(ids: DataFrame, most: int) -> DataFrame:
 def distinct_features(batches):
     """(id, feature) for every distinct feature of every text (id, text)."""
     for batch in batches:
-        for row, data, offsets in text_buffers(batch.column(1)):
+        for row, data, offsets in text_buffers(batch.column(1), SLICE):
             rows, found = distinct_pairs(*text_features(data, offsets))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows + row)), pa.array(found.view(np.int64))], ["id", "feature"])
 
@@ -174,7 +176,7 @@ def score_toxicity(docs: DataFrame, model: Classifier, id_col: str = "doc_id", t
 
     def run(batches):
         for batch in batches:
-            scores = [shared.value.score(data, offsets) for _, data, offsets in text_buffers(batch.column(1))]
+            scores = [shared.value.score(data, offsets) for _, data, offsets in text_buffers(batch.column(1), SLICE)]
             if scores:
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.concatenate(scores))], ["id", "score"])
 

@@ -518,3 +518,42 @@ def delivery_measures_check(historical: DataFrame, dim_product: DataFrame) -> Da
     rows = lines.agg(*[F.struct(F.lit(name).alias("measure"), count_if(priced if "VAL" in name else F.lit(True)).alias("checked_lines"),
                                 count_if(bad).alias("mismatched_lines")).alias(name) for name, bad in wrong.items()])
     return rows.select(F.inline(F.array(*wrong)))
+
+
+def explain_fill_rate_change(historical: DataFrame, as_of) -> DataFrame:
+    """What every combination of DC, customer and brand added to last month's change in unit fill rate, in points.
+
+    A null stands for all values of its column, so there are eight groupings, down to one row for everything; the
+    contributions of each grouping add up to the whole change. A group contributes by how much more or less it
+    got delivered than the earlier month's overall rate gives, so a shift of orders to a badly served group
+    shows as well. Lines are added up per full combination once, and the groupings are made of those sums.
+    """
+    start, end = periods.last_month(as_of)
+    later, keys = F.col("FST_PLAN_GI_DT") >= F.lit(start), ["PLNT_CD", "KEY_CUST_NUM", "REGN_BRND_DESC"]
+    sums = {"ordered_e": (~later, "ORDR_QTY"), "delivered_e": (~later, "DELV_QTY"), "ordered_l": (later, "ORDR_QTY"), "delivered_l": (later, "DELV_QTY")}
+    groups = (historical.where(standard_lines() & periods.in_range("FST_PLAN_GI_DT", periods.add_months(start, -1), end))
+              .groupBy(*keys).agg(*[F.sum(F.when(month, F.col(c)).otherwise(0.0)).alias(name) for name, (month, c) in sums.items()]))
+    whole = groups.agg(F.struct(*[F.sum(name).alias(name) for name in sums])).scalar()
+    rows = groups.cube(*keys).agg(*[F.sum(name).alias(name) for name in sums]).withColumn("whole", whole)
+    rate = F.try_divide("whole.delivered_e", "whole.ordered_e")
+    deviation = lambda m: F.try_divide(100 * (F.col(f"delivered_{m}") - rate * F.col(f"ordered_{m}")), f"whole.ordered_{m}")
+    return rows.select(*keys, *sums, F.round(deviation("l") - deviation("e"), 4).alias("contribution_pts"))
+
+
+EXPLAIN_FILL_RATE_CHANGE_SQL = """
+WITH months AS (
+  SELECT date_trunc('month', max(as_of_date)) AS this, this - INTERVAL 1 MONTH AS l, this - INTERVAL 2 MONTH AS e FROM atp_snapshot),
+lines AS (
+  SELECT h.*, FST_PLAN_GI_DT >= l AS late FROM historical h, months
+  WHERE CANCELLED_FL = 'NO' AND ORDR_TYPE_DESC = 'Standard' AND FST_PLAN_GI_DT >= e AND FST_PLAN_GI_DT < this),
+whole AS (
+  SELECT sum(ORDR_QTY) FILTER (NOT late) AS oe, sum(DELV_QTY) FILTER (NOT late) AS de, sum(ORDR_QTY) FILTER (late) AS ol FROM lines),
+sums AS (
+  SELECT PLNT_CD, KEY_CUST_NUM, REGN_BRND_DESC,
+         coalesce(sum(ORDR_QTY) FILTER (NOT late), 0) AS ordered_e, coalesce(sum(DELV_QTY) FILTER (NOT late), 0) AS delivered_e,
+         coalesce(sum(ORDR_QTY) FILTER (late), 0) AS ordered_l, coalesce(sum(DELV_QTY) FILTER (late), 0) AS delivered_l
+  FROM lines GROUP BY CUBE (PLNT_CD, KEY_CUST_NUM, REGN_BRND_DESC))
+SELECT sums.*, round(100 * (delivered_l - de / nullif(oe, 0) * ordered_l) / nullif(ol, 0)
+                     - 100 * (delivered_e - de / nullif(oe, 0) * ordered_e) / nullif(oe, 0), 4) AS contribution_pts
+FROM sums, whole
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.periods import last_month
 from orderlens.operators import calendar, enrich, inject, names, quality, risk, sampling, synth, verify
 from orderlens.operators import profile
-from orderlens.plans import answers, history, lead_times, open_orders, promises, snapshots
+from orderlens.plans import answers, demand, history, lead_times, open_orders, promises, snapshots
 from orderlens.sources import catalog, quarantine, sinks
 from orderlens.sources import tables as tables_io
 from orderlens.session import stored
@@ -557,3 +557,33 @@ def open_orders_at_risk(spark: SparkSession, folder: str) -> DataFrame:
 def code_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every business code with its meaning and its uses in the order and allocation tables."""
     return enrich.code_usage(_ds(spark, folder))
+
+
+def trace_short_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What explains each open line that is confirmed short."""
+    ds = _ds(spark, folder)
+    return promises.trace_short_lines(ds["shipments"], ds["allocation"], ds["vulnerability"], ds["atp_snapshot"], ds["inbound_schedule"])
+
+
+def rebalance_stock(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock to move between DCs so that as much as possible of the short open lines is served."""
+    ds = _ds(spark, folder)
+    return promises.rebalance_stock(ds["shipments"], ds["atp_snapshot"])
+
+
+def allocation_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch of time a parent was on allocation, with the cases cut for it."""
+    ds = _ds(spark, folder)
+    return snapshots.allocation_episodes(ds["allocation"], ds["historical"], ds["dim_product"])
+
+
+def explain_fill_rate_change(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Where last month's change in fill rate came from, by DC, customer and brand."""
+    ds = _ds(spark, folder)
+    return history.explain_fill_rate_change(ds["historical"], ds.as_of(as_of))
+
+
+def forecast_demand(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Weekly demand per material and DC for the next 13 weeks, tested on the last 13."""
+    ds = _ds(spark, folder)
+    return demand.forecast_demand(ds["historical"], ds.as_of(as_of))

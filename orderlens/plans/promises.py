@@ -1,4 +1,4 @@
-"""When open order lines can ship: stock and scheduled receipts set against what is still unconfirmed."""
+"""Open order lines that are confirmed short: why, when they can ship, and which stock could be moved for them."""
 
 from __future__ import annotations
 
@@ -83,3 +83,70 @@ SELECT Sales_Doc, Item, Material, ShPt, GI_Date, short_qty,
        (SELECT min(date) FROM supply s WHERE s.material = l.Material AND s.dc = l.ShPt AND s.eaches >= l.need) AS promise_date
 FROM lines l
 """
+
+
+def trace_short_lines(shipments: DataFrame, allocation: DataFrame, vulnerability: DataFrame, atp_snapshot: DataFrame,
+                      inbound_schedule: DataFrame) -> DataFrame:
+    """Every short open line with what can explain it.
+
+    That is its rejection, a block, its parent being on allocation at the latest date, the supply status of its
+    material in that material's latest observed week, the stock at its DC and the next receipt there. The last
+    three are null where the tables hold nothing. Each lookup has one row per key, so lines never multiply.
+    """
+    allocated = (at_latest(allocation, "CALENDAR_DT").where(F.col("ALLOC_STATUS") == "On Allocation")
+                 .select(F.col("PARENT_CODE").alias("MATL_PARNT_CD"), F.lit(True).alias("allocated")).distinct())
+    risk = (vulnerability.where(F.col("HORIZON_OFFSET") == 0).groupBy(F.col("MATERIAL").alias("_material"))
+            .agg(F.max(F.struct("WEEK_START_DATE", "STATUS"))["STATUS"].alias("risk_status")))
+    as_of = atp_snapshot.select(F.max("as_of_date")).scalar()
+    site = [F.col("material").alias("_material"), F.col("dc").alias("ShPt")]
+    stock = stock_on_hand(atp_snapshot).select(*site, F.col("eaches").alias("stock_eaches"))
+    receipts = (inbound_schedule.where((F.col("inbound_week") >= as_of) & (F.col("inbound_qty_cases") > 0))
+                .groupBy(*site).agg(F.min("inbound_week").alias("next_receipt")))
+    blocked = F.coalesce("DELIVERY_BLOCK_CD", "BILLING_BLOCK_CD", "CREDIT_BLOCK_CD").isNotNull()
+    lines = short_lines(shipments).select("Sales_Doc", "Item", "Material", "ShPt", "short_qty", "Rejection_Description", "MATL_PARNT_CD",
+                                          blocked.alias("blocked"), F.col("Material").alias("_material"))
+    return (lines.join(allocated, "MATL_PARNT_CD", "left").join(risk, "_material", "left")
+            .join(stock, ["_material", "ShPt"], "left").join(receipts, ["_material", "ShPt"], "left")
+            .select("Sales_Doc", "Item", "Material", "ShPt", "short_qty", "Rejection_Description", "blocked",
+                    F.coalesce("allocated", F.lit(False)).alias("on_allocation"), "risk_status", "stock_eaches", "next_receipt"))
+
+
+TRACE_SHORT_LINES_SQL = """
+WITH day AS (SELECT max(as_of_date) AS as_of FROM atp_snapshot)
+SELECT Sales_Doc, Item, Material, ShPt, Order_Quantity - Confirmed_Qty AS short_qty, Rejection_Description,
+       DELIVERY_BLOCK_CD IS NOT NULL OR BILLING_BLOCK_CD IS NOT NULL OR CREDIT_BLOCK_CD IS NOT NULL AS blocked,
+       EXISTS (SELECT 1 FROM allocation a WHERE a.PARENT_CODE = s.MATL_PARNT_CD AND a.ALLOC_STATUS = 'On Allocation'
+               AND a.CALENDAR_DT = (SELECT max(CALENDAR_DT) FROM allocation)) AS on_allocation,
+       (SELECT arg_max(v.STATUS, v.WEEK_START_DATE) FROM vulnerability v
+        WHERE v.MATERIAL = s.Material AND v.HORIZON_OFFSET = 0) AS risk_status,
+       (SELECT max(t.atp_eaches) FROM atp_snapshot t, day
+        WHERE t.as_of_date = as_of AND t.material = s.Material AND t.dc = s.ShPt) AS stock_eaches,
+       (SELECT min(i.inbound_week) FROM inbound_schedule i, day
+        WHERE i.inbound_week >= as_of AND i.inbound_qty_cases > 0 AND i.material = s.Material AND i.dc = s.ShPt) AS next_receipt
+FROM shipments s WHERE Confirmed_Qty < Order_Quantity
+"""
+
+
+def rebalance_stock(shipments: DataFrame, atp_snapshot: DataFrame) -> DataFrame:
+    """Per material and DC: stock, what short open lines need, and the eaches to move in (or out, if negative).
+
+    As much is moved as the DCs with too little lack and the others can spare. The DC that lacks most is served
+    first and the one that can spare most sends first, which keeps transfers few. A material has one row per
+    DC by then, however many lines it is on.
+    """
+    stock = stock_on_hand(atp_snapshot).select("material", "dc", F.col("eaches").alias("stock"), F.lit(0.0).alias("short"))
+    needs = short_lines(shipments).select(F.col("Material").alias("material"), F.col("ShPt").alias("dc"), F.lit(0.0).alias("stock"), F.col("short_qty").alias("short"))
+    sites = (stock.unionByName(needs).groupBy("material", "dc").agg(F.sum("stock").alias("stock_eaches"), F.sum("short").alias("short_eaches"))
+             .withColumn("lacking", F.greatest(F.col("short_eaches") - F.col("stock_eaches"), F.lit(0.0)))
+             .withColumn("spare", F.greatest(F.col("stock_eaches") - F.col("short_eaches"), F.lit(0.0))))
+    material = Window.partitionBy("material")
+    moved = sites.withColumn("moved", F.least(F.sum("lacking").over(material), F.sum("spare").over(material)))
+
+    def share(side: str):
+        """The site's part of what is moved, after the sites with more on this side."""
+        earlier = F.sum(side).over(material.orderBy(F.desc(side), "dc").rowsBetween(Window.unboundedPreceding, -1))
+        left = F.greatest(F.col("moved") - F.coalesce(earlier, F.lit(0.0)), F.lit(0.0))
+        return F.least(side, left)
+
+    return (moved.withColumn("received", share("lacking")).withColumn("sent", share("spare"))
+            .select("material", "dc", "stock_eaches", "short_eaches", (F.col("received") - F.col("sent")).alias("moved_eaches")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import profile, quality
 from orderlens.operators.frames import row_code
-from orderlens.sources.sinks import counted, write_parquet
+from orderlens.sources.sinks import counted, each_table, write_parquet
 
 
 class QualityGateError(RuntimeError):
@@ -67,11 +67,13 @@ def publish(spark: SparkSession, tables: Mapping[str, DataFrame], namespace: str
     Returns one row per published table: table_name, row_count, column_count.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    rows = []
-    for name, df in tables.items():
+
+    def replace(name: str, df: DataFrame) -> int:
         size = _replace_table(spark, namespace, name, df, (partition_by or {}).get(name) or [])
         apply_comments(spark, namespace, name, docs, table_docs)
-        rows.append((name, size, len(df.columns)))
+        return size
+
+    rows = [(name, size, len(tables[name].columns)) for name, size in each_table(tables, replace).items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 

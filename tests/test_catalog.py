@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +125,9 @@ def test_apply_comments_on_existing_table(spark, sf0001):
     cols = {c.name: c.description for c in spark.catalog.listColumns("comment_ns.dim_location")}
     assert cols["plnt_cd"] == profile.DOCS[("dim_location", "plnt_cd")]
     assert spark.catalog.getTable("comment_ns.dim_location").description == profile.TABLE_DOCS["dim_location"]
+
+
+def test_tables_are_written_at_once(spark):
+    together = Barrier(2, timeout=60)
+    tables = {"a": spark.range(1), "b": spark.range(2)}
+    assert set(sinks.each_table(tables, lambda name, df: (together.wait(), df.count())[1]).items()) == {("a", 1), ("b", 2)}

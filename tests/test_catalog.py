@@ -127,6 +127,17 @@ def test_apply_comments_on_existing_table(spark, sf0001):
     assert spark.catalog.getTable("comment_ns.dim_location").description == profile.TABLE_DOCS["dim_location"]
 
 
+def test_csv_copies_are_compressed(spark, tmp_path):
+    stock = spark.range(20_000).selectExpr("date'2026-03-18' as as_of_date", "lpad(id, 9, '0') as material", "'QA14' as dc", "id * 12d as atp_eaches", "id * 1d as atp_cases")
+    size = {}
+    for kind, how in (("small", {}), ("plain", {"compression": "none"})):
+        assert sinks.write_csv({"atp_snapshot": stock}, f"{tmp_path}/{kind}", **how) == {"atp_snapshot": 20_000}
+        back = tables_io.read_table(spark, f"{tmp_path}/{kind}/atp_snapshot.csv", "atp_snapshot", "csv")
+        assert back.exceptAll(stock).isEmpty() and back.count() == 20_000
+        size[kind] = sum(p.stat().st_size for p in (tmp_path / kind / "atp_snapshot.csv").glob("part-*"))
+    assert 3 * size["small"] < size["plain"]
+
+
 def test_tables_are_written_at_once(spark):
     together = Barrier(2, timeout=60)
     tables = {"a": spark.range(1), "b": spark.range(2)}

@@ -184,3 +184,14 @@ def test_copies_are_sampled_by_their_share(spark):
     got = sampling.sample_exact(df, 3, k=3000).groupBy((F.col("m") == "hot").alias("hot")).count().collect()
     sizes = {r.hot: r["count"] for r in got}
     assert sum(sizes.values()) == 3000 and 1850 < sizes[True] < 2150
+
+
+def test_row_keys_leave_single_rows_in_place(spark):
+    rows = spark.range(0, 1000, 1, 8).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("v"), F.spark_partition_id().alias("part"))
+    keyed = sampling.with_row_key(rows).withColumn("now", F.spark_partition_id()).collect()
+    assert len({r._row_key for r in keyed}) == 1000 and all(r.part == r.now for r in keyed)
+    twice = rows.unionByName(rows.where("id < 10")).unionByName(rows.where("id < 5"))
+    copies = rows.withColumn("n", F.explode(F.sequence(F.lit(0), F.when(F.col("id") < 5, 2).when(F.col("id") < 10, 1).otherwise(0))))
+    expected = copies.select(F.xxhash64("id", "v", F.lit(0), F.col("n").cast("bigint"))).collect()
+    got = sampling.with_row_key(twice.withColumn("part", F.lit(0))).collect()
+    assert sorted(r._row_key for r in got) == sorted(r[0] for r in expected)

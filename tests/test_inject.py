@@ -1,11 +1,13 @@
 """Incident injection: changed rows follow their rules, other rows stay, and the reports catch it."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from orderlens.operators import inject, verify
-from orderlens.plans import history, open_orders, snapshots
+from orderlens.plans import history, jobs, open_orders, snapshots
+from orderlens.session import ensure_checkpoint_dir
 from orderlens.sources.tables import Dataset
 
 SEED = 99
@@ -105,3 +107,10 @@ def test_over_allocation_takes_an_existing_pair(spark):
         assert tuple(keys.values()) in {("p", "g"), ("q", "h")}
     alloc, _, keys = inject.inject_over_allocation(allocation, history, products, 1, parent="p", group="h")
     assert keys == {} and alloc.where("ALLOC_STATUS is not null").isEmpty()
+
+
+def test_planting_stores_no_copies_on_the_way(spark, sf0001, tmp_path):
+    kept = lambda: {p.name for p in Path(ensure_checkpoint_dir(spark).removeprefix("file:")).rglob("rdd-*")}
+    before = kept()
+    assert jobs.inject_and_verify(spark, sf0001, str(tmp_path / "planted")).count() > 0
+    assert kept() <= before

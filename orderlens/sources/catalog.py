@@ -119,12 +119,11 @@ def compare_tables(source: DataFrame, published: DataFrame) -> DataFrame:
     name or type on one side make all rows differ. Both tables are reduced to a code and a count per distinct
     row before they meet, so neither is shuffled whole and copies of a row never gather in one task.
     """
-    sides = []
-    for df, side in ((source, "source"), (published, "published")):
-        kind = F.lit(str(sorted(df.dtypes)))
-        sides.append(df.select(F.struct(kind.alias("kind"), row_code(df).alias("row")).alias("row"), F.lit(side).alias("side")))
-    count_of = lambda side: F.count_if(F.col("side") == side)
-    both = sides[0].unionByName(sides[1]).groupBy("row").agg(count_of("source").alias("source"), count_of("published").alias("published"))
+    other = sorted(source.dtypes) != sorted(published.dtypes)
+    code = lambda df, kind: df.select(F.lit(kind).alias("kind"), row_code(df).alias("row"))
+    mark = lambda df, side: df.select("kind", "row.*", *(F.lit(int(side == s)).cast("bigint").alias(s) for s in ("source", "published")))
+    sides = mark(code(source, False), "source").unionByName(mark(code(published, other), "published"))
+    both = sides.groupBy("kind", "a", "b").agg(F.sum("source").alias("source"), F.sum("published").alias("published"))
     total = lambda value: F.coalesce(F.sum(value), F.lit(0))
     return both.agg(total(F.col("source")).alias("source_rows"), total(F.col("published")).alias("published_rows"),
                     total(F.greatest(F.col("source") - F.col("published"), F.lit(0))).alias("missing_rows"),

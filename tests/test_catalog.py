@@ -142,3 +142,11 @@ def test_tables_are_written_at_once(spark):
     together = Barrier(2, timeout=60)
     tables = {"a": spark.range(1), "b": spark.range(2)}
     assert set(sinks.each_table(tables, lambda name, df: (together.wait(), df.count())[1]).items()) == {("a", 1), ("b", 2)}
+
+
+def test_compared_rows_carry_only_their_codes(spark):
+    rows = spark.createDataFrame([(1, "x"), (1, "x"), (2, None)], "amount long, a_long_column_name string")
+    compared = catalog.compare_tables(rows, rows.limit(1))
+    assert tuple(compared.first()) == (3, 1, 2, 0)
+    assert tuple(catalog.compare_tables(rows, rows.withColumn("amount", F.col("amount").cast("int"))).first()) == (3, 3, 3, 3)
+    assert "('a_long_column_name', 'string')" not in compared._jdf.queryExecution().analyzed().toString()

@@ -1,4 +1,8 @@
-"""Gradient-boosted decision trees for small tables of numbers, in numpy."""
+"""Gradient-boosted decision trees for tables of small numbers, in numpy.
+
+Trees grow level by level from sums over the examples. The sums are whole numbers, so they can come from many
+tasks: however the examples are dealt out, the same trees result.
+"""
 
 from __future__ import annotations
 
@@ -6,6 +10,23 @@ from dataclasses import dataclass, field
 
 import numpy as np
 
+#: Most bins of a feature's values.
+BINS = 33
+#: Gradients are counted in parts of this size, which a double adds up exactly.
+PARTS = 1 << 24
+
+
+def cut_points(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Thresholds between a feature's bins, at equal shares of the examples: ascending values and how often each occurs."""
+    places, ends = np.linspace(0, counts.sum() - 1, BINS)[:-1], np.cumsum(counts)
+    low, high = (values[np.searchsorted(ends, near(places), "right")] for near in (np.floor, np.ceil))
+    return np.unique(low + (high - low) * (places % 1))
+
+
+def in_bins(rows: np.ndarray, cuts: list[np.ndarray]) -> np.ndarray:
+    """The number of each value's bin, for rows[example, feature]."""
+    return np.stack([np.searchsorted(c, column, "right") for c, column in zip(cuts, rows.T)], axis=1).astype(np.uint8)
+
 
 @dataclass
 class BoostedTrees:
@@ -16,47 +37,68 @@ class BoostedTrees:
     rate: float = 0.3
     smooth: float = 1.0
     base: float = 0.0
+    #: Feature and threshold of each inner node in heap order, and the leaves' values.
     trees: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=list)
+    #: (feature, threshold) of the nodes so far of the tree that grows.
+    nodes: list[tuple[int, int]] = field(default_factory=list)
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> BoostedTrees:
         """Fit rows[example, feature] to labels 0 and 1 by second-order boosting of the logistic loss."""
-        mean = np.clip(labels.mean() if len(labels) else 0.5, 1e-3, 1 - 1e-3)
-        self.base, self.trees = float(np.log(mean / (1 - mean))), []
-        cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1])) for column in rows.T] if len(rows) else []
-        binned = np.stack([np.searchsorted(c, column, "right") for c, column in zip(cuts, rows.T)], axis=1) if cuts else rows
-        logit = np.full(len(rows), self.base)
-        for _ in range(self.rounds if len(rows) else 0):
-            chance = 1 / (1 + np.exp(-logit))
-            tree = self._tree(binned, cuts, chance - labels, chance * (1 - chance))
-            self.trees.append(tree)
-            logit += tree[2][self._leaves(tree, rows)]
-        return self
+        self.begin(labels.sum(), len(labels))
+        if not len(rows):
+            return self
+        cuts = [cut_points(*np.unique(column, return_counts=True)) for column in rows.T]
+        binned, at, size = np.unique(in_bins(rows, cuts), axis=0, return_inverse=True, return_counts=True)
+        right = np.bincount(at, labels)
+        for _ in range(self.rounds * self.depth):
+            self.grow(self.sums(binned, right, size))
+        return self.with_cuts(cuts)
+
+    def begin(self, right: float, size: float) -> None:
+        """Start from the share of examples with label 1."""
+        mean = np.clip(right / size if size else 0.5, 1e-3, 1 - 1e-3)
+        self.base, self.trees, self.nodes = float(np.log(mean / (1 - mean))), [], []
 
-    def _tree(self, binned, cuts, gradient, weight):
-        """A full tree as (feature, threshold) of each inner node in heap order, and the leaves' values."""
-        inner = 2**self.depth - 1
-        feature, threshold = np.zeros(inner, np.int64), np.full(inner, -np.inf)
+    def sums(self, binned: np.ndarray, right: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """[node, feature, bin, gradient or weight] of examples for the level that grows next.
+
+        Each row of bins stands for `size` equal examples, of which `right` have label 1.
+        """
+        chance = self.predict(binned)
+        gradient = np.rint(chance * PARTS) * size - right * PARTS
+        weight = np.rint(chance * (1 - chance) * PARTS) * size
+        feature, threshold = np.array(self.nodes or [(0, 0)]).T
         node = np.zeros(len(binned), np.int64)
-        for at in range(inner):
-            own = node == at
-            g, h = gradient[own], weight[own]
-            gain, best = 1e-6, None
-            for f, edges in enumerate(cuts):
-                left_g = np.cumsum(np.bincount(binned[own, f], g, len(edges) + 1))[:-1]
-                left_h = np.cumsum(np.bincount(binned[own, f], h, len(edges) + 1))[:-1]
-                right_g, right_h = g.sum() - left_g, h.sum() - left_h
-                gains = left_g**2 / (left_h + self.smooth) + right_g**2 / (right_h + self.smooth) - g.sum() ** 2 / (h.sum() + self.smooth)
-                if len(gains) and gains.max() > gain:
-                    gain, best = gains.max(), (f, edges[gains.argmax()])
-            if best:
-                feature[at], threshold[at] = best
-            right = own & (binned[:, feature[at]] > np.searchsorted(cuts[feature[at]], threshold[at], "left"))
-            node[own] = 2 * at + 1
-            node[right] = 2 * at + 2
-        leaf = node - inner
-        size = 2**self.depth
-        values = -self.rate * np.bincount(leaf, gradient, size) / (np.bincount(leaf, weight, size) + self.smooth)
-        return feature, threshold, values
+        level = (len(self.nodes) + 1).bit_length() - 1
+        for _ in range(level):
+            node = 2 * node + 1 + (binned[np.arange(len(binned)), feature[node]] >= threshold[node])
+        first = (node - len(self.nodes)) * BINS
+        parts = [[np.bincount(first + column, part, BINS << level) for part in (gradient, weight)] for column in binned.T]
+        return np.array(parts).astype(np.int64).reshape(binned.shape[1], 2, 1 << level, BINS).transpose(2, 0, 3, 1)
+
+    def grow(self, sums: np.ndarray) -> None:
+        """Split each node of a level where the loss falls most; below the last level stand the leaves' values."""
+        left = np.cumsum(sums, axis=2)
+        whole = left[:, :, -1:]
+        score = lambda part: (part[..., 0] / PARTS) ** 2 / (part[..., 1] / PARTS + self.smooth)
+        gains = (score(left) + score(whole - left) - score(whole))[:, :, :-1]
+        leaves = []
+        for node, gain in enumerate(gains):
+            feature, at = np.unravel_index(gain.argmax(), gain.shape)
+            split = gain[feature, at] > 1e-6
+            self.nodes.append((int(feature), int(at) + 1) if split else (0, 0))
+            below = left[node, feature, at] if split else 0 * whole[node, 0, 0]
+            leaves += [below, whole[node, 0, 0] - below]
+        if len(self.nodes) == 2**self.depth - 1:
+            gradient, weight = np.array(leaves).T / PARTS
+            self.trees.append((*np.array(self.nodes).T, -self.rate * gradient / (weight + self.smooth)))
+            self.nodes = []
+
+    def with_cuts(self, cuts: list[np.ndarray]) -> BoostedTrees:
+        """The same trees for values instead of bins."""
+        value = lambda feature, at: cuts[feature][at - 1] if at else -np.inf
+        trees = [(feature, np.array([value(*node) for node in zip(feature, at)]), leaves) for feature, at, leaves in self.trees]
+        return BoostedTrees(self.rounds, self.depth, self.rate, self.smooth, self.base, trees)
 
     def _leaves(self, tree, rows: np.ndarray) -> np.ndarray:
         feature, threshold, _ = tree

@@ -17,11 +17,12 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.boosting import BoostedTrees
-from orderlens.llm.tables import id_or_null, keyed_texts
+from orderlens.llm.boosting import BoostedTrees, cut_points, in_bins
+from orderlens.llm.tables import id_or_null, keyed_texts, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -41,6 +42,8 @@ LABEL = re.compile(r"[\w-]+")
 NAME_MOST, HOST_MOST = 64, 253
 #: Characters on either side of a confirmed span that go with its rewritten forms.
 AROUND = 60
+#: Steps between the chances 0 and 1 at which a threshold can lie.
+STEPS = 1 << 16
 
 Span = tuple[int, int]
 
@@ -232,33 +235,14 @@ def examples(text: str) -> Iterator[tuple[str, bool, list[float]]]:
                             yield kind, good and other == own, features(whole, *other)
 
 
-def fit_examples(rows: dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]], precision: float = 0.99) -> Selector:
-    """Learn from each kind's (features, labels, held): held examples only calibrate.
+def threshold(steps: np.ndarray, right: np.ndarray, size: np.ndarray, precision: float = 0.99) -> float:
+    """The lowest chance at which `precision` of the accepted examples are right, or one out of reach if there is none.
 
-    A kind's threshold is the lowest at which `precision` of the accepted held candidates are right, or out
-    of reach if there is none.
+    `steps` are different chances in STEPS, with the number of right ones and of all examples at each.
     """
-    trees, thresholds = {}, {}
-    for kind, (values, labels, held) in rows.items():
-        if not labels.any():
-            continue
-        trees[kind] = BoostedTrees().fit(values[~held], labels[~held].astype(float))
-        chances = trees[kind].predict(values[held])
-        order = np.argsort(-chances)
-        share = np.cumsum(labels[held][order]) / np.arange(1, len(order) + 1)
-        enough = np.flatnonzero(share >= precision)
-        thresholds[kind] = max(0.5, float(chances[order][enough[-1]])) if len(enough) else 2.0
-    return Selector(trees, thresholds)
-
-
-def _by_kind(rows: pa.Table) -> dict[str, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    out = {}
-    for kind in KINDS:
-        own = rows.filter(pa.compute.equal(rows.column("kind"), kind)).combine_chunks()
-        if own.num_rows:
-            values = pa.compute.list_flatten(own.column("features")).to_numpy().reshape(own.num_rows, -1)
-            out[kind] = values, *(own.column(c).to_numpy() for c in ("good", "held"))
-    return out
+    order = np.argsort(-steps)
+    enough = np.flatnonzero(np.cumsum(right[order]) >= precision * np.cumsum(size[order]))
+    return max(0.5, float(steps[order][enough[-1]]) / STEPS) if len(enough) else 2.0
 
 
 def _example_rows(texts: list[str]) -> pa.RecordBatch:
@@ -269,28 +253,105 @@ def _example_rows(texts: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["kind", "good", "held", "features"])
 
 
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
 def fit_selector(texts: list[str]) -> Selector:
-    """Learn from texts in which patterns find data."""
-    return fit_examples(_by_kind(pa.Table.from_batches([_example_rows(texts)])))
+    """Learn from texts in which patterns find data, in this process."""
+    rows = _example_rows(texts)
+    trees, thresholds = {}, {}
+    for kind in KINDS:
+        own = rows.filter(pa.compute.equal(rows.column("kind"), kind))
+        good, held = (own.column(c).to_numpy(zero_copy_only=False) for c in ("good", "held"))
+        if good.any():
+            values = _matrix(own.column("features"))
+            trees[kind] = BoostedTrees().fit(values[~held], good[~held].astype(float))
+            steps, at = np.unique(np.floor(trees[kind].predict(values[held]) * STEPS), return_inverse=True)
+            thresholds[kind] = threshold(steps, np.bincount(at, good[held], len(steps)), np.bincount(at, minlength=len(steps)))
+    return Selector(trees, thresholds)
+
 
+def _by_kind(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray]]:
+    """(kind, bins, right, size) of binned examples."""
+    for batch in batches:
+        for kind in KINDS:
+            own = batch.filter(pa.compute.equal(batch.column("kind"), kind))
+            if own.num_rows:
+                bins = np.frombuffer(b"".join(own.column("bins").to_pylist()), np.uint8).reshape(own.num_rows, -1)
+                yield kind, bins, own.column("good").to_numpy(), own.column("size").to_numpy()
 
-def train_selector(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", most: int = 2000) -> Selector:
-    """Fit on at most `most` different whole texts with an @ sign or long numbers, the smallest hashes first.
 
-    The texts stay in the cluster; only their examples reach the driver.
+def _grow_together(binned: DataFrame, trees: dict[str, BoostedTrees]) -> None:
+    """Fit each kind's trees to its binned examples: every level takes one pass, and only its sums reach the driver."""
+
+    def run(batches):
+        sums = {}
+        for kind, bins, right, size in _by_kind(batches):
+            sums[kind] = sums.get(kind, 0) + trees[kind].sums(bins, right, size)
+        if sums:
+            yield pa.RecordBatch.from_pydict({"kind": list(sums), "shape": [list(s.shape) for s in sums.values()], "sums": [s.tobytes() for s in sums.values()]})
+
+    for _ in range(max(t.rounds * t.depth for t in trees.values())):
+        sums = {}
+        for row in binned.mapInArrow(run, "kind string, shape array<long>, sums binary").collect():
+            sums[row.kind] = sums.get(row.kind, 0) + np.frombuffer(row.sums, np.int64).reshape(row["shape"])
+        if not sums:
+            break
+        for kind, own in sums.items():
+            trees[kind].grow(own)
+
+
+def train_selector(docs: DataFrame, text_col: str = "text") -> Selector:
+    """Learn from every different text with an @ sign or long numbers, as `fit_selector` does, but in tasks.
+
+    Equal examples are counted, so that each is looked at once. The driver gets how often a feature has each of
+    its few values, the sums that decide a tree's splits, and how many held examples are right at each chance.
     """
     likely = docs.where(F.col(text_col).rlike(r"@|\+[0-9]|[0-9]{13}|[0-9]+\.[0-9]+\.[0-9]+\.[0-9]"))
-    texts = likely.select(F.xxhash64(id_col, text_col).alias("hash"), F.col(text_col).alias("text"))
-    last = texts.select("hash").distinct().orderBy("hash").limit(most).agg(F.max("hash")).first()[0]
-    chosen = texts.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.first("text").alias("text")).select("text")
+    texts = likely.groupBy(F.xxhash64(text_col).alias("hash"), F.length(text_col).alias("size")).agg(F.first(text_col).alias("text")).select("text")
 
     def run(batches):
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 yield _example_rows([text])
 
-    rows = chosen.mapInArrow(run, "kind string, good boolean, held boolean, features array<double>")
-    return fit_examples(_by_kind(rows.toArrow()))
+    rows = texts.mapInArrow(run, "kind string, good boolean, held boolean, features array<double>")
+    rows = stored(rows.groupBy("kind", "held", "features").agg(F.count_if("good").alias("good"), F.count("*").alias("size")))
+    totals = rows.groupBy("kind").agg(F.sum("good").alias("good"), *(F.sum(F.when(~F.col("held"), F.col(c))).alias(f"own_{c}") for c in ("good", "size"))).collect()
+    trees = {row.kind: BoostedTrees() for row in totals if row.good}
+    for row in totals:
+        if row.good:
+            trees[row.kind].begin(row.own_good or 0, row.own_size or 0)
+    if not trees:
+        return Selector({}, {})
+    values = rows.where(~F.col("held")).select("kind", "size", F.posexplode("features").alias("feature", "value"))
+    values = values.groupBy("kind", "feature", "value").agg(F.sum("size").alias("size")).orderBy("kind", "feature", "value").toPandas()
+    cuts: dict[str, list[np.ndarray]] = {kind: [] for kind in trees}
+    for (kind, _), own in values[values["kind"].isin(list(trees))].groupby(["kind", "feature"]):
+        cuts[kind].append(cut_points(own["value"].to_numpy(), own["size"].to_numpy()))
+
+    def to_bins(batches):
+        for batch in batches:
+            for kind in trees:
+                own = batch.filter(pa.compute.equal(batch.column("kind"), kind))
+                if own.num_rows and cuts[kind]:
+                    bins = pa.array([row.tobytes() for row in in_bins(_matrix(own.column("features")), cuts[kind])], pa.binary())
+                    yield pa.RecordBatch.from_arrays([*(own.column(c) for c in ("kind", "held", "good", "size")), bins], ["kind", "held", "good", "size", "bins"])
+
+    binned = stored(rows.mapInArrow(to_bins, "kind string, held boolean, good long, size long, bins binary"))
+    _grow_together(binned.where(~F.col("held")), trees)
+
+    def to_steps(batches):
+        for kind, bins, right, size in _by_kind(batches):
+            steps = np.floor(trees[kind].predict(bins) * STEPS)
+            yield pa.RecordBatch.from_pydict({"kind": [kind] * len(steps), "step": steps, "good": right, "size": size})
+
+    steps = binned.where("held").mapInArrow(to_steps, "kind string, step double, good long, size long")
+    steps = steps.groupBy("kind", "step").agg(F.sum("good").alias("good"), F.sum("size").alias("size")).toPandas()
+    held = {kind: steps[steps["kind"] == kind] for kind in trees}
+    return Selector({kind: own.with_cuts(cuts[kind]) for kind, own in trees.items()},
+                    {kind: threshold(*(own[c].to_numpy() for c in ("step", "good", "size"))) for kind, own in held.items()})
 
 
 SPAN_LIST = "array<struct<kind: string, start: int, end: int>>"

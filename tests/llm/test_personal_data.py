@@ -72,6 +72,17 @@ def test_selector_adds_other_formats():
         assert not any(selector.add(clean, pattern_spans(clean)).values()), clean
 
 
+def test_every_text_is_learned_from(spark):
+    # Made-up numbers and addresses; the order and the number of tasks don't matter.
+    texts = [part for text in made_up_numbers(5, 700) for part in text.replace(" now, version", "|").replace(" from ", "|").split("|")]
+    whole = fit_selector(texts)
+    found = train_selector(spark.createDataFrame([(n, text) for n, text in enumerate(texts + texts[:100])], "doc_id long, text string").repartition(5))
+    assert found.thresholds == whole.thresholds and set(found.trees) == set(PLAIN) == set(whole.trees)
+    for kind in PLAIN:
+        assert found.trees[kind].base == whole.trees[kind].base
+        assert all(np.array_equal(a, b) for ours, theirs in zip(found.trees[kind].trees, whole.trees[kind].trees, strict=True) for a, b in zip(ours, theirs))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (2, "a@b.co " * 2), (2, "a@b.co " * 2), (3, "9" * 20_000 + "." * 9)], "doc_id long, text string").selectExpr("*", "1 as id", "2 as added")
     rows = find_personal_data(docs, train_selector(docs)).collect()
